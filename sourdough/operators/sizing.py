@@ -1,0 +1,23 @@
+"""Broadcast a join side only when its size is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may have and still be shipped to every task.  At about 60
+# bytes a row this stays well under the default broadcast limits.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+
+    The count is a small job over a catalogue-sized input (one row per product,
+    material or history version).  Beyond the bound the frame is returned
+    unmarked, so Spark falls back to a shuffle join and AQE may still convert it
+    or split skewed partitions at run time.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

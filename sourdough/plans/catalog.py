@@ -105,11 +105,21 @@ def orphans(tables, materials: DataFrame | None = None, units: DataFrame | None
         .unionByName(tables["recipes"].select("material_id"))
         .unionByName(tables["material_costs"].select("material_id"))
     )
-    gone_m = cand_m.select("material_id").distinct().join(used_m, "material_id", "left_anti")
+    gone_m = (
+        cand_m.select("material_id")
+        .distinct()
+        .join(tables["materials"].select("material_id"), "material_id", "left_semi")
+        .join(used_m, "material_id", "left_anti")
+    )
     remaining = tables["materials"].join(gone_m, "material_id", "left_anti")
     used_u = tables["products"].select("uom_id").unionByName(remaining.select("uom_id"))
     cand_u = tables["uom"] if units is None else units
-    gone_u = cand_u.select("uom_id").distinct().join(used_u, "uom_id", "left_anti")
+    gone_u = (
+        cand_u.select("uom_id")
+        .distinct()
+        .join(tables["uom"].select("uom_id"), "uom_id", "left_semi")
+        .join(used_u, "uom_id", "left_anti")
+    )
     return gone_m.select(F.lit("material").alias("kind"), F.col("material_id").alias("id")).unionByName(
         gone_u.select(F.lit("uom").alias("kind"), F.col("uom_id").alias("id"))
     )

@@ -36,7 +36,12 @@ from ..sources.tables import ShopTables, tables_from
 from . import quality
 from .catalog import orphans, without_orphans
 
-NEW_DOC_ORDER = [F.col("made_at"), F.col("change_seq"), F.col("change_id")]
+NEW_DOC_ORDER = ("made_at", "change_seq", "change_id")
+
+
+def _doc_order():
+    """Order in which new documents receive ids."""
+    return [F.col(c) for c in NEW_DOC_ORDER]
 
 
 @dataclass
@@ -84,7 +89,7 @@ def _order_documents(tables, changes: DataFrame, kind: str, extra_failures: Data
     totals = quotes.groupBy("change_id").agg(F.first("quote_total").alias("quote_total"))
     preorder = kind == "new_preorder"
     due = at_clock(parse_day(F.col("due_date")), parse_clock(F.col("due_time"))).cast("timestamp_ntz")
-    headers = next_ids(ok.drop("order_id"), tables["shop_orders"], "order_id", "order_id", NEW_DOC_ORDER).join(
+    headers = next_ids(ok.drop("order_id"), tables["shop_orders"], "order_id", "order_id", _doc_order()).join(
         totals, "change_id", "left"
     )
     report = headers.select(
@@ -204,7 +209,7 @@ def record_purchases_batch(tables, batch: DataFrame | None = None) -> Applied:
     names = name_registrations(tables, batch)
     named = _with_registered(tables, names)
     vendor_ids = named["purveyors"].select(F.col("vendor_name").alias("_vn"), "vendor_id")
-    headers = next_ids(ok.drop("vendor_id", "purchase_id"), tables["purchases"], "purchase_id", "purchase_id", NEW_DOC_ORDER).join(
+    headers = next_ids(ok.drop("vendor_id", "purchase_id"), tables["purchases"], "purchase_id", "purchase_id", _doc_order()).join(
         vendor_ids, F.col("vendor_name") == F.col("_vn"), "inner"
     )
     lines = resolve(change_lines(headers, "purchase_id"), named["materials"], "material_name", "material_id")
@@ -239,7 +244,7 @@ def register_products_batch(tables, batch: DataFrame | None = None) -> Applied:
     unit = F.coalesce(F.col("uom_name"), F.lit(DEFAULT_PRODUCT_UNIT))
     units = named["uom"].select(F.col("uom_name").alias("_un"), "uom_id")
     products = (
-        next_ids(ok.drop("product_id"), tables["products"], "product_id", "product_id", NEW_DOC_ORDER)
+        next_ids(ok.drop("product_id"), tables["products"], "product_id", "product_id", _doc_order())
         .withColumn("_unit", unit)
         .join(units, F.col("_unit") == F.col("_un"), "left")
     )
@@ -284,7 +289,7 @@ def upsert_vendors_batch(tables, batch: DataFrame | None = None) -> Applied:
     failures = quality.vendor_failures(changes, tables["purveyors"])
     ok = _accepted(changes, failures)
     fields = [F.col(f"vendor.{f}").alias(f) for f in VENDOR_FIELDS]
-    inserts = next_ids(ok.filter(F.col("vendor_id").isNull()).drop("vendor_id"), tables["purveyors"], "vendor_id", "vendor_id", NEW_DOC_ORDER)
+    inserts = next_ids(ok.filter(F.col("vendor_id").isNull()).drop("vendor_id"), tables["purveyors"], "vendor_id", "vendor_id", _doc_order())
     updates = latest_change(ok.filter(F.col("vendor_id").isNotNull()), "vendor_id").drop("vendor_name").join(
         tables["purveyors"].select("vendor_id", "vendor_name"), "vendor_id", "inner"
     )

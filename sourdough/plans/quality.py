@@ -480,6 +480,60 @@ def audit_constraints(spark: SparkSession, source) -> DataFrame:
     return _union(*parts).distinct()
 
 
+def _edit_sides(tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Order edits of existing orders, their stored lines and their matched new lines."""
+    edits = distinct_changes(tables["change_feed"], ["order_edit"]).join(
+        tables["shop_orders"].select("order_id", "price_total"), "order_id", "inner"
+    )
+    old = edits.select("change_id", "order_id").join(
+        tables["order_details"].dropDuplicates(["order_id", "product_id"]), "order_id", "inner"
+    )
+    lines = resolve(change_lines(edits), tables["products"], "product_name", "product_id").filter(
+        F.col("resolved_id").isNotNull()
+    )
+    first = F.min_by(F.col("quantity"), F.col("line_no"))
+    new = lines.groupBy("change_id", F.col("resolved_id").alias("product_id")).agg(first.alias("quantity"))
+    return edits, old, new
+
+
+def diff_lines(spark: SparkSession, source) -> DataFrame:
+    """An order edit's lines against the stored ones: removed, changed, unchanged or added."""
+    edits, old, new = _edit_sides(tables_from(spark, source))
+    both = old.select("change_id", "product_id", F.col("quantity").alias("old_quantity"), F.lit(1).alias("_o")).join(
+        new.select("change_id", "product_id", F.col("quantity").alias("new_quantity"), F.lit(1).alias("_n")),
+        ["change_id", "product_id"],
+        "full_outer",
+    )
+    status = (
+        F.when(F.col("_n").isNull(), F.lit("removed"))
+        .when(F.col("_o").isNull(), F.lit("added"))
+        .when(F.col("old_quantity").eqNullSafe(F.col("new_quantity")), F.lit("unchanged"))
+        .otherwise(F.lit("changed"))
+    )
+    return both.join(edits.select("change_id", "order_id"), "change_id", "inner").select(
+        "change_id", "order_id", "product_id", "old_quantity", "new_quantity", status.alias("status")
+    )
+
+
+def edit_summary(spark: SparkSession, source) -> DataFrame:
+    """Old and new line counts and order totals of each order edit."""
+    edits, old, new = _edit_sides(tables_from(spark, source))
+    old_n = old.groupBy("change_id").agg(F.count(F.lit(1)).alias("old_lines"))
+    new_n = new.groupBy("change_id").agg(F.count(F.lit(1)).alias("new_lines"))
+    return (
+        edits.join(old_n, "change_id", "left")
+        .join(new_n, "change_id", "left")
+        .select(
+            "change_id",
+            "order_id",
+            F.coalesce(F.col("old_lines"), F.lit(0)).alias("old_lines"),
+            F.coalesce(F.col("new_lines"), F.lit(0)).alias("new_lines"),
+            F.col("price_total").alias("old_total"),
+            F.col("order_total").alias("new_total"),
+        )
+    )
+
+
 # Reference SQL (DuckDB).
 
 _C = "c AS (SELECT DISTINCT ON (change_id) * FROM change_feed)"
@@ -628,3 +682,31 @@ def _audit_sql() -> str:
 
 
 AUDIT_CONSTRAINTS_SQL = _audit_sql()
+
+_EDITS = f"""{_C},
+e AS (SELECT c.* FROM c JOIN shop_orders o USING (order_id) WHERE c.kind = 'order_edit'),
+old AS (SELECT DISTINCT e.change_id, d.product_id, d.quantity FROM e JOIN order_details d USING (order_id)),
+nl AS (SELECT change_id, generate_subscripts(lines, 1) AS i, unnest(lines) AS l FROM e),
+nr AS (SELECT nl.*, (SELECT max(product_id) FROM products p WHERE p.product_name = nl.l.item_name) AS pid FROM nl),
+new AS (SELECT change_id, pid AS product_id, l.quantity AS quantity FROM nr WHERE pid IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY change_id, pid ORDER BY i) = 1)"""
+
+DIFF_LINES_SQL = f"""
+WITH {_EDITS}
+SELECT COALESCE(o.change_id, n.change_id) AS change_id,
+       (SELECT order_id FROM e WHERE e.change_id = COALESCE(o.change_id, n.change_id)) AS order_id,
+       COALESCE(o.product_id, n.product_id) AS product_id, o.quantity AS old_quantity, n.quantity AS new_quantity,
+       CASE WHEN n.change_id IS NULL THEN 'removed' WHEN o.change_id IS NULL THEN 'added'
+            WHEN o.quantity IS NOT DISTINCT FROM n.quantity THEN 'unchanged' ELSE 'changed' END AS status
+FROM old o FULL OUTER JOIN new n ON o.change_id = n.change_id AND o.product_id = n.product_id
+"""
+
+EDIT_SUMMARY_SQL = f"""
+WITH {_EDITS}
+SELECT e.change_id, e.order_id,
+       (SELECT count(*) FROM old WHERE old.change_id = e.change_id) AS old_lines,
+       (SELECT count(*) FROM new WHERE new.change_id = e.change_id) AS new_lines,
+       (SELECT price_total FROM shop_orders o WHERE o.order_id = e.order_id) AS old_total,
+       e.order_total AS new_total
+FROM e
+"""

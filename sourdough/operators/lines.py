@@ -17,11 +17,18 @@ from .temporal import in_force
 
 
 def distinct_order_lines(details: DataFrame) -> DataFrame:
-    return details.dropDuplicates(["order_id", "product_id"])
+    """Lines counted once, hash-partitioned by order id.
+
+    Partitioning by the order id alone satisfies the deduplication, the join to
+    the order header and any later per-order aggregation, so the lines are
+    shuffled once for all three.
+    """
+    return details.repartition("order_id").dropDuplicates(["order_id", "product_id"])
 
 
 def distinct_purchase_lines(details: DataFrame) -> DataFrame:
-    return details.dropDuplicates(["purchase_id", "material_id"])
+    """Purchase lines counted once, hash-partitioned by purchase id."""
+    return details.repartition("purchase_id").dropDuplicates(["purchase_id", "material_id"])
 
 
 def order_lines(tables: Mapping[str, DataFrame], header_cols: tuple[str, ...] = ()) -> DataFrame:

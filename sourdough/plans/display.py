@@ -53,12 +53,27 @@ def filter_name_contains(
     return t["purveyors"].filter(cond).select("vendor_id", "vendor_name")
 
 
+# Display order of each report: (column, descending), ids breaking ties.
+REPORT_ORDER = {
+    "daily_overview": (("order_date", True),),
+    "purchase_overview": (("purchase_date", True), ("purchase_id", True)),
+    "order_history_details": (("order_timestamp", False), ("order_id", False), ("product_name", False)),
+    "today_orders": (("order_id", False), ("product_name", False)),
+    "future_orders": (("completion_timestamp", False), ("order_id", False), ("product_name", False)),
+    "purchase_lines": (("purchase_id", True), ("material_name", False)),
+}
+
+
+def numbered(df: DataFrame, report: str, name: str = "position") -> DataFrame:
+    """A report's rows numbered from 1 in the order the shop shows them."""
+    order = [F.col(c).desc() if descending else F.col(c).asc() for c, descending in REPORT_ORDER[report]]
+    return global_position(df, order, name)
+
+
 def sort_report(spark: SparkSession, source) -> DataFrame:
     """The purchase overview numbered newest first, purchase id breaking ties."""
     overview = purchase_overview(spark, source).select("purchase_id", "purchase_date")
-    return global_position(overview, [F.col("purchase_date").desc(), F.col("purchase_id").desc()]).select(
-        "purchase_id", "purchase_date", "position"
-    )
+    return numbered(overview, "purchase_overview").select("purchase_id", "purchase_date", "position")
 
 
 def due_status(spark: SparkSession, source, as_of: datetime = params.AS_OF) -> DataFrame:

@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 # bytes a row this stays well under the default broadcast limits.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# Size checks already made in this process, by the frame's plan hash.  Tables
+# are written to fresh folders and never overwritten in place, so a plan keeps
+# the size it was measured at; the entry only decides the join strategy.
+_checked: dict[tuple[int, int], bool] = {}
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
     The count is a small job over a catalogue-sized input (one row per product,
-    material or history version).  Beyond the bound the frame is returned
-    unmarked, so Spark falls back to a shuffle join and AQE may still convert it
-    or split skewed partitions at run time.
+    material or history version), made once per distinct plan.  Beyond the
+    bound the frame is returned unmarked, so Spark falls back to a shuffle join
+    and AQE may still convert it or split skewed partitions at run time.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _checked[key] = small
+    return F.broadcast(df) if small else df

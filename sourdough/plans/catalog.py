@@ -135,8 +135,14 @@ def without_orphans(tables: ShopTables, found: DataFrame) -> ShopTables:
 
 
 def prune_orphans(spark: SparkSession, source) -> DataFrame:
-    """Units and materials that nothing references any more."""
-    return orphans(tables_from(spark, source))
+    """Units and materials that nothing references any more, removed in a new table set."""
+    tables = tables_from(spark, source)
+    dest = fresh_folder(spark, "prune-orphans")
+    found = orphans(tables)
+    found.write.parquet(f"{dest}/orphans")
+    listed = spark.read.parquet(f"{dest}/orphans")
+    write_tables(without_orphans(tables, listed), ["uom", "materials"], f"{dest}/tables")
+    return listed
 
 
 def lookup_affected(spark: SparkSession, source) -> DataFrame:

@@ -9,7 +9,8 @@ closed; deletes are refused where the shop's rules forbid them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,8 +33,9 @@ from ..operators.changes import (
 )
 from ..operators.recipes import run_revisions
 from ..sources.schema import SCHEMAS, VENDOR_FIELDS
-from ..sources.tables import ShopTables, tables_from
-from . import quality
+from ..session import fresh_folder
+from ..sources.tables import ShopTables, read_table, tables_from, write_tables
+from . import params, quality
 from .catalog import orphans, without_orphans
 
 NEW_DOC_ORDER = ("made_at", "change_seq", "change_id")
@@ -49,6 +51,58 @@ class Applied:
     tables: ShopTables
     output: DataFrame
     rejects: DataFrame
+    source: ShopTables | None = None
+
+
+@dataclass
+class Committed:
+    """Where a committed change batch was written, and what it reported."""
+
+    location: str
+    tables: ShopTables
+    output: DataFrame
+    rejects: DataFrame
+
+
+def commit(
+    applied: Applied,
+    changed: tuple[str, ...],
+    purpose: str,
+    stale_kinds: tuple[str, ...] = (),
+    as_of: datetime = params.AS_OF,
+) -> Committed:
+    """Write a batch's changed tables, rejects, report and stale date to a fresh folder.
+
+    The tables go to a new committed run folder (manifest last) and are never
+    written over the tables being read.  ``stale_kinds`` names the change kinds
+    whose past business dates make the cost ledgers stale; their earliest such
+    date (else today) is written as ``stale_from``.
+    """
+    spark = applied.tables.spark
+    dest = fresh_folder(spark, purpose)
+    run, _ = write_tables(applied.tables, list(changed), f"{dest}/tables")
+    applied.rejects.write.parquet(f"{dest}/rejects")
+    applied.output.write.parquet(f"{dest}/report")
+    if stale_kinds:
+        feed = applied.source["change_feed"].filter(F.col("kind").isin(list(stale_kinds)))
+        days = quality.stale_dates(applied.source.with_tables(change_feed=feed), as_of)
+        today = as_of.date()
+        stale = days.filter(F.col("day") < F.lit(today)).agg(F.coalesce(F.min("day"), F.lit(today)).alias("stale_from"))
+        stale.write.parquet(f"{dest}/stale_from")
+    written = ShopTables(spark, None, {n: read_table(spark, run, n) for n in changed})
+    return Committed(
+        location=dest,
+        tables=written,
+        output=spark.read.parquet(f"{dest}/report"),
+        rejects=spark.read.parquet(f"{dest}/rejects"),
+    )
+
+
+def _committed(batch_op, spark: SparkSession, source, changed, purpose, stale_kinds) -> DataFrame:
+    """Run a batch operation over the whole feed, commit its tables and return its report."""
+    tables = tables_from(spark, source)
+    applied = replace(batch_op(tables), source=tables)
+    return commit(applied, changed, purpose, stale_kinds).output
 
 
 def _rejects(failures: DataFrame, kind: str) -> DataFrame:
@@ -125,12 +179,12 @@ def record_preorders_batch(tables, batch: DataFrame | None = None) -> Applied:
 
 def record_orders(spark: SparkSession, source) -> DataFrame:
     """Validated order drafts appended as new orders; failing documents rejected whole."""
-    return record_orders_batch(tables_from(spark, source)).output
+    return _committed(record_orders_batch, spark, source, ('shop_orders', 'order_details'), "record_orders", ())
 
 
 def record_preorders(spark: SparkSession, source) -> DataFrame:
     """Validated pre-order drafts appended as unpaid orders with their due time."""
-    return record_preorders_batch(tables_from(spark, source)).output
+    return _committed(record_preorders_batch, spark, source, ('shop_orders', 'order_details'), "record_preorders", ())
 
 
 # Names, purchases and products
@@ -201,7 +255,7 @@ def register_names_batch(tables, batch: DataFrame | None = None) -> Applied:
 
 def register_names(spark: SparkSession, source) -> DataFrame:
     """New vendor, unit and material names from accepted documents, with new ids."""
-    return name_registrations(tables_from(spark, source))
+    return _committed(register_names_batch, spark, source, ("purveyors", "uom", "materials"), "register_names", ())
 
 
 def record_purchases_batch(tables, batch: DataFrame | None = None) -> Applied:
@@ -235,7 +289,7 @@ def record_purchases_batch(tables, batch: DataFrame | None = None) -> Applied:
 
 def record_purchases(spark: SparkSession, source) -> DataFrame:
     """Validated purchase drafts appended, unseen vendor and material names registered."""
-    return record_purchases_batch(tables_from(spark, source)).output
+    return _committed(record_purchases_batch, spark, source, ('purchases', 'purchase_details', 'purveyors', 'materials'), "record_purchases", ('new_purchase',))
 
 
 def register_products_batch(tables, batch: DataFrame | None = None) -> Applied:
@@ -278,7 +332,7 @@ def register_products_batch(tables, batch: DataFrame | None = None) -> Applied:
 
 def register_products(spark: SparkSession, source) -> DataFrame:
     """New products with their first price and recipe, effective when submitted."""
-    return register_products_batch(tables_from(spark, source)).output
+    return _committed(register_products_batch, spark, source, ('products', 'product_prices', 'recipes', 'uom', 'materials'), "register_products", ())
 
 
 # Vendors
@@ -302,7 +356,7 @@ def upsert_vendors_batch(tables, batch: DataFrame | None = None) -> Applied:
 
 def upsert_vendors(spark: SparkSession, source) -> DataFrame:
     """Inserted vendors and replaced vendor attributes, last change winning."""
-    return upsert_vendors_batch(tables_from(spark, source)).output
+    return _committed(upsert_vendors_batch, spark, source, ('purveyors',), "upsert_vendors", ())
 
 
 # Edits of stored documents
@@ -346,7 +400,7 @@ def edit_orders_batch(tables, batch: DataFrame | None = None) -> Applied:
 
 def edit_orders(spark: SparkSession, source) -> DataFrame:
     """Lines of every accepted order edit after it is applied."""
-    return edit_orders_batch(tables_from(spark, source)).output
+    return _committed(edit_orders_batch, spark, source, ('shop_orders', 'order_details'), "edit_orders", ('order_edit',))
 
 
 def edit_purchases_batch(tables, batch: DataFrame | None = None) -> Applied:
@@ -364,7 +418,7 @@ def edit_purchases_batch(tables, batch: DataFrame | None = None) -> Applied:
 
 def edit_purchases(spark: SparkSession, source) -> DataFrame:
     """Lines of every accepted purchase edit after it is applied; vendor and date locked."""
-    return edit_purchases_batch(tables_from(spark, source)).output
+    return _committed(edit_purchases_batch, spark, source, ('purchase_details',), "edit_purchases", ('purchase_edit',))
 
 
 # Prices and recipes
@@ -412,7 +466,7 @@ def reprice_batch(tables, batch: DataFrame | None = None) -> Applied:
 
 def reprice_products(spark: SparkSession, source) -> DataFrame:
     """Price rows appended by accepted reprice changes."""
-    return reprice_batch(tables_from(spark, source)).output
+    return _committed(reprice_batch, spark, source, ('product_prices', 'products'), "reprice_products", ())
 
 
 def revise_recipes_batch(tables, batch: DataFrame | None = None) -> Applied:
@@ -434,7 +488,7 @@ def revise_recipes_batch(tables, batch: DataFrame | None = None) -> Applied:
 
 def revise_recipes(spark: SparkSession, source) -> DataFrame:
     """Recipe rows closed or opened by accepted revisions, in their final state."""
-    return revise_recipes_batch(tables_from(spark, source)).output
+    return _committed(revise_recipes_batch, spark, source, ('recipes',), "revise_recipes", ())
 
 
 # Order status and payment
@@ -458,7 +512,7 @@ def set_order_status_batch(tables, batch: DataFrame | None = None) -> Applied:
 
 def set_order_status(spark: SparkSession, source) -> DataFrame:
     """New status of every order with a valid status change, last change winning."""
-    return set_order_status_batch(tables_from(spark, source)).output
+    return _committed(set_order_status_batch, spark, source, ('shop_orders',), "set_order_status", ('order_status',))
 
 
 def set_order_paid_batch(tables, batch: DataFrame | None = None) -> Applied:
@@ -474,7 +528,7 @@ def set_order_paid_batch(tables, batch: DataFrame | None = None) -> Applied:
 
 def set_order_paid(spark: SparkSession, source) -> DataFrame:
     """New paid flag of every order with a valid change, last change winning."""
-    return set_order_paid_batch(tables_from(spark, source)).output
+    return _committed(set_order_paid_batch, spark, source, ('shop_orders',), "set_order_paid", ())
 
 
 def rebase_preorders_batch(tables, batch: DataFrame | None = None) -> Applied:
@@ -505,7 +559,7 @@ def rebase_preorders_batch(tables, batch: DataFrame | None = None) -> Applied:
 
 def rebase_preorders(spark: SparkSession, source) -> DataFrame:
     """Pre-orders whose order time moves after a status change."""
-    return rebase_preorders_batch(tables_from(spark, source)).output
+    return _committed(rebase_preorders_batch, spark, source, ('shop_orders',), "rebase_preorders", ())
 
 
 # Deletes
@@ -534,7 +588,7 @@ def delete_orders_batch(tables, batch: DataFrame | None = None) -> Applied:
 
 def delete_orders(spark: SparkSession, source) -> DataFrame:
     """Deleted orders with their order date and the number of lines removed."""
-    return delete_orders_batch(tables_from(spark, source)).output
+    return _committed(delete_orders_batch, spark, source, ('shop_orders', 'order_details'), "delete_orders", ('order_delete',))
 
 
 def delete_purchases_batch(tables, batch: DataFrame | None = None) -> Applied:
@@ -570,7 +624,7 @@ def delete_purchases_batch(tables, batch: DataFrame | None = None) -> Applied:
 
 def delete_purchases(spark: SparkSession, source) -> DataFrame:
     """Deleted purchases with removed lines and the materials pruned because of them."""
-    return delete_purchases_batch(tables_from(spark, source)).output
+    return _committed(delete_purchases_batch, spark, source, ('purchases', 'purchase_details', 'materials', 'uom'), "delete_purchases", ('purchase_delete',))
 
 
 def _outcomes(named: DataFrame, existing: DataFrame, in_use: DataFrame, key: str) -> DataFrame:
@@ -603,7 +657,7 @@ def delete_products_batch(tables, batch: DataFrame | None = None) -> Applied:
 
 def delete_products(spark: SparkSession, source) -> DataFrame:
     """Outcome per named product: deleted, refused (ordered) or unknown."""
-    return delete_products_batch(tables_from(spark, source)).output
+    return _committed(delete_products_batch, spark, source, ('products', 'product_prices', 'recipes', 'product_costs', 'materials', 'uom'), "delete_products", ())
 
 
 def delete_vendors_batch(tables, batch: DataFrame | None = None) -> Applied:
@@ -616,7 +670,7 @@ def delete_vendors_batch(tables, batch: DataFrame | None = None) -> Applied:
 
 def delete_vendors(spark: SparkSession, source) -> DataFrame:
     """Outcome per named vendor: deleted, refused (has purchases) or unknown."""
-    return delete_vendors_batch(tables_from(spark, source)).output
+    return _committed(delete_vendors_batch, spark, source, ('purveyors',), "delete_vendors", ())
 
 
 # Reference SQL (DuckDB).  New ids follow the documented rule: the current

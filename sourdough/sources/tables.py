@@ -82,6 +82,10 @@ class ShopTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(list(iter(self)))
 
+    def changed_since(self, earlier: ShopTables) -> dict[str, DataFrame]:
+        """Tables that are different frames here than in ``earlier``."""
+        return {n: f for n, f in self._frames.items() if earlier._frames.get(n) is not f}
+
     def with_tables(self, **frames: DataFrame) -> ShopTables:
         merged = dict(self._frames)
         merged.update(frames)

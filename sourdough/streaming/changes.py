@@ -63,11 +63,7 @@ def _cut_changed(before: ShopTables, after: ShopTables) -> ShopTables:
     Without the cut, every step would re-run the whole chain of earlier steps
     each time it evaluates a table.
     """
-    changed = {
-        name: frame.checkpoint()
-        for name, frame in after._frames.items()
-        if before._frames.get(name) is not frame
-    }
+    changed = {name: frame.checkpoint() for name, frame in after.changed_since(before).items()}
     return after.with_tables(**changed)
 
 

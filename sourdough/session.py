@@ -7,6 +7,7 @@ storage set by the cluster; the library never invents a machine-local one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,15 +42,27 @@ class WorkFolderMissing(RuntimeError):
     """No shared folder is configured for intermediate tables."""
 
 
+_local_folders: dict[str, str] = {}
+
+
 def work_folder(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``; also enables ``checkpoint()``."""
+    """The shared folder from ``spark.checkpoint.dir``; also enables ``checkpoint()``.
+
+    A session running in local mode without the setting gets one fresh scratch
+    folder for its lifetime; on a cluster the setting is required, because a
+    machine-local folder is not visible to the other executors.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
     if not folder:
-        raise WorkFolderMissing(
-            "set spark.checkpoint.dir to a shared folder for intermediate tables"
-        )
+        context = spark.sparkContext
+        if not context.master.startswith("local"):
+            raise WorkFolderMissing("set spark.checkpoint.dir to a shared folder for intermediate tables")
+        key = context.applicationId
+        if key not in _local_folders:
+            _local_folders[key] = tempfile.mkdtemp(prefix="run-")
+        folder = _local_folders[key]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -31,9 +31,8 @@ from ..operators.changes import (
     next_ids,
     resolve,
 )
-from ..operators.recipes import run_revisions
 from ..sources.schema import SCHEMAS, VENDOR_FIELDS
-from ..session import fresh_folder
+from ..session import fresh_folder, work_folder
 from ..sources.tables import ShopTables, read_table, tables_from, write_tables
 from . import params, quality
 from .catalog import orphans, without_orphans
@@ -471,14 +470,11 @@ def reprice_products(spark: SparkSession, source) -> DataFrame:
 
 def revise_recipes_batch(tables, batch: DataFrame | None = None) -> Applied:
     changes = _feed(tables, "recipe_revision", batch)
-    failures = quality.revision_failures(tables, changes)
-    static_ok = changes.join(
-        failures.filter(F.col("rule") != "not_after_open_rows").select("change_id"), "change_id", "left_anti"
-    )
-    folded = run_revisions(
-        tables["recipes"].filter(F.col("end_timestamp").isNull()),
-        quality.revision_lines(static_ok, tables["materials"]),
-    )
+    static = quality.revision_static_failures(tables, changes)
+    work_folder(tables.spark)
+    # The fold decides both acceptance and the new rows; run it once.
+    folded = quality.revision_fold(tables, changes, static).checkpoint()
+    failures = static.unionByName(quality.revision_order_failures(folded))
     rows = folded.filter(F.col("kind") == "row").select(
         "product_id", "material_id", "start_timestamp", "end_timestamp", "quantity"
     )

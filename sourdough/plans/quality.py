@@ -203,18 +203,30 @@ def revision_lines(changes: DataFrame, materials: DataFrame) -> DataFrame:
     )
 
 
-def revision_failures(tables, changes: DataFrame) -> DataFrame:
-    """Static rules of recipe revisions, then the per-product order rule."""
-    static = _union(
+def revision_static_failures(tables, changes: DataFrame) -> DataFrame:
+    """Rules of recipe revisions that do not depend on earlier revisions."""
+    return _union(
         _unknown(changes, tables["products"], "product_id", "unknown_product"),
         material_line_failures(changes, tables["materials"], with_amount=False),
     )
+
+
+def revision_fold(tables, changes: DataFrame, static: DataFrame) -> DataFrame:
+    """Revisions passing the static rules, folded per product in change order."""
     passing = changes.join(static, "change_id", "left_anti")
-    folded = run_revisions(
+    return run_revisions(
         tables["recipes"].filter(F.col("end_timestamp").isNull()), revision_lines(passing, tables["materials"])
     )
-    order_rule = folded.filter(F.col("kind") == "reject").select("change_id", F.lit(NOT_AFTER_OPEN_ROWS).alias("rule"))
-    return static.unionByName(order_rule)
+
+
+def revision_order_failures(folded: DataFrame) -> DataFrame:
+    return folded.filter(F.col("kind") == "reject").select("change_id", F.lit(NOT_AFTER_OPEN_ROWS).alias("rule"))
+
+
+def revision_failures(tables, changes: DataFrame) -> DataFrame:
+    """Static rules of recipe revisions, then the per-product order rule."""
+    static = revision_static_failures(tables, changes)
+    return static.unionByName(revision_order_failures(revision_fold(tables, changes, static)))
 
 
 def status_failures(changes: DataFrame, orders: DataFrame) -> DataFrame:

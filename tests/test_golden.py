@@ -118,3 +118,11 @@ def test_present_report_shows_unknown_cost(spark):
 def test_vendor_directory_drops_placeholder(spark):
     names = [r.vendor_name for r in reports.vendor_directory(spark, golden_tables(spark)).collect()]
     assert sorted(names) == ["Mill Trading", "Sugar House"]
+
+
+def test_reports_numbered_in_display_order(spark):
+    t = golden_tables(spark)
+    days = display.numbered(reports.daily_overview(spark, t, AS_OF), "daily_overview").collect()
+    assert [r.order_date.day for r in sorted(days, key=lambda r: r.position)] == [6, 5, 4, 3, 1]
+    purchases = display.sort_report(spark, t).collect()
+    assert sorted((r.position, r.purchase_id) for r in purchases) == [(1, 2), (2, 1)]

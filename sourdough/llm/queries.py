@@ -8,14 +8,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sourdough.llm import decontamination, packing, simhash
+from sourdough.llm import decontamination, packing, quality_model, simhash
 from sourdough.session import work_folder
 
 #: File of the tokenizer that packing uses, in the folder named by TOKENIZER_DIR.
 TOKENIZER = "word_bpe_49k.json"
+#: Numeric columns of ``documents`` that the quality model may use.
+METADATA = ("n_chars",)
+#: Documents that score lower are rejected.
+PASSING_SCORE = 0.7
 
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -58,3 +62,23 @@ def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     work_folder(spark)
     groups = simhash.near_duplicates(table(spark, location, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def held_out(parts: int, left: int) -> Column:
+    """Whether a document is kept from training, by a checksum of its id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts == left
+
+
+def train_quality_model(spark: SparkSession, location: str) -> quality_model.FactorisationMachine:
+    """A quality model from the labelled documents that are not held out."""
+    labels = table(spark, location, "labels").where(~held_out(4, 2)).select("doc_id", F.col("quality").alias("label"))
+    return quality_model.train(table(spark, location, "documents"), labels, METADATA)
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's quality score, and whether it passes."""
+    model = train_quality_model(spark, location)
+    scores = quality_model.score(table(spark, location, "documents"), model, METADATA)
+    return scores.select(
+        "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= PASSING_SCORE).cast("int").alias("predicted")
+    )

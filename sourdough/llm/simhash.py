@@ -34,7 +34,7 @@ def simhash(texts: list[bytes], shingle_words: int = 4, seed: int = 42) -> np.nd
     The eight bytes of a hash serve as eight counters at once, which are summed up before they can overflow.
     """
     hashes = [shingle_hashes(text, shingle_words, seed) for text in texts]
-    sizes = np.array([len(h) for h in hashes])
+    sizes = np.array([len(h) for h in hashes], np.int64)
     joined, ends = np.concatenate([np.zeros(0, np.uint64), *hashes]), np.cumsum(sizes)
     runs = -(-sizes // 255)
     owner = np.repeat(np.arange(len(texts)), runs)

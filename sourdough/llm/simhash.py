@@ -7,7 +7,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -172,7 +172,7 @@ def near_duplicates(documents: DataFrame, radius: int = 4, shingle_words: int =
     named = heads.join(groups, heads.fingerprint == groups.node, "left").select(
         "fingerprint", F.coalesce("component", "fingerprint").alias("component"), "head"
     )
-    component = named.withColumn("component_id", F.min("head").over(Window.partitionBy("component")))
+    component = named.join(named.groupBy("component").agg(F.min("head").alias("component_id")), "component")
     return prints.join(component.select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
     )

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sourdough.llm import decontamination, packing, quality_model, simhash
+from sourdough.llm import decontamination, html_text, language_model, packing, quality_model, repeats, simhash
 from sourdough.session import work_folder
 
 #: File of the tokenizer that packing uses, in the folder named by TOKENIZER_DIR.
@@ -82,3 +82,25 @@ def quality_scores(spark: SparkSession, location: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= PASSING_SCORE).cast("int").alias("predicted")
     )
+
+
+def without_repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """How many words of each document repeat an earlier 20-word passage, and a digest of the words that stay."""
+    work_folder(spark)
+    cut = repeats.without_repeats(table(spark, location, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's log10 probability by word frequencies and by the byte model, both trained on nine in ten."""
+    work_folder(spark)
+    scores = language_model.score(table(spark, location, "documents"), ~held_out(10, 0))
+    return scores.select(
+        "doc_id", held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = html_text.extract_text(table(spark, location, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

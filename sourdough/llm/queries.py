@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sourdough.llm import decontamination, html_text, language_model, packing, quality_model, repeats, simhash
+from sourdough.llm import (
+    decontamination,
+    html_text,
+    language_model,
+    line_dedup,
+    packing,
+    personal_data,
+    quality_model,
+    quality_rules,
+    repeats,
+    simhash,
+)
 from sourdough.session import work_folder
 
 #: File of the tokenizer that packing uses, in the folder named by TOKENIZER_DIR.
@@ -104,3 +115,29 @@ def page_texts(spark: SparkSession, location: str) -> DataFrame:
     """The main text of every web page and its length."""
     texts = html_text.extract_text(table(spark, location, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Counts behind the quality rules for each document, and whether it is kept."""
+    work_folder(spark)
+    return quality_rules.judge(table(spark, location, "documents"))
+
+
+def without_boilerplate(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's text without the lines that many sources share."""
+    work_folder(spark)
+    return line_dedup.without_shared_lines(table(spark, location, "documents")).select("doc_id", "source", "text")
+
+
+def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
+    """How much personal data of each kind every document holds, and where."""
+    work_folder(spark)
+    found = personal_data.find_personal_data(table(spark, location, "documents"))
+    kinds = ("email", "ip", "card", "phone")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    fixed = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -77,7 +77,7 @@ def starts_by_document(doc_ids, text_hashes, owner: np.ndarray, places: np.ndarr
     }
 
 
-def removal_runs(documents: DataFrame, window: int = 20, bucket_words: int = 4_000_000) -> DataFrame:
+def removal_runs(documents: DataFrame, window: int = 20, bucket_words: int = 2_000_000) -> DataFrame:
     """Where windows start whose word sequence also starts earlier, per document.
 
     ``documents`` has ``doc_id`` (no nulls) and ``text``; the result has ``doc_id``, ``text_hash`` and ``runs``, the
@@ -123,7 +123,7 @@ def pack_places(found: Windows, chosen: np.ndarray, place: np.ndarray) -> bytes:
     width = 2 if steps.size and steps[1:].max(initial=0) < 1 << 16 else 4
     head = np.array([len(owners), width, steps[0] if len(steps) else 0], "<i8")
     steps[:1] = 0
-    parts = [head, found.doc_ids[owners], found.text_hashes[owners], found.starts[owners], count.astype("<u4"), steps.astype(f"<u{width}")]
+    parts = [head, found.doc_ids[owners], found.text_hashes[owners], found.starts[owners].astype("<u4"), count.astype("<u4"), steps.astype(f"<u{width}")]
     return b"".join(part.tobytes() for part in parts)
 
 
@@ -132,9 +132,9 @@ def unpack_places(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     count, width, first = np.frombuffer(packed, "<i8", 3).tolist()
     doc_ids = np.frombuffer(packed, "<i8", count, 24)
     text_hashes = np.frombuffer(packed, "<u8", count, 24 + 8 * count)
-    starts = np.frombuffer(packed, "<i8", count, 24 + 16 * count)
-    windows = np.frombuffer(packed, "<u4", count, 24 + 24 * count)
-    at = np.cumsum(np.frombuffer(packed, f"<u{width}", -1, 24 + 28 * count), dtype=np.int64) + first
+    starts = np.frombuffer(packed, "<u4", count, 24 + 16 * count).astype(np.int64)
+    windows = np.frombuffer(packed, "<u4", count, 24 + 20 * count)
+    at = np.cumsum(np.frombuffer(packed, f"<u{width}", -1, 24 + 24 * count), dtype=np.int64) + first
     owner = np.repeat(np.arange(count), windows)
     return doc_ids, text_hashes, owner, at - starts[owner]
 

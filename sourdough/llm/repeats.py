@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sourdough.llm.batches import map_texts, slices, texts_of
+from sourdough.llm.sizes import BROADCAST_BYTES, sent_if_small
 
 #: Odd base of the rolling hash, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 SEED = 42
-RUNS = "doc_id long, text_hash long, starts binary"
+RUNS = "doc_id long, text_hash long, runs binary"
 
 
 def powers(base: int, count: int) -> np.ndarray:
@@ -67,14 +70,26 @@ class Windows:
         return np.sort(first), np.flatnonzero(later)
 
 
-def starts_by_document(doc_ids, text_hashes, owner: np.ndarray, places: np.ndarray) -> dict[str, list]:
-    """Window starts, which are sorted by owner, as one row per document."""
-    owners, first = np.unique(owner, return_index=True)
-    parts = np.split(places.astype("<u4"), first[1:]) if len(owners) else []
-    return {
-        "doc_id": doc_ids[owners].tolist(), "text_hash": text_hashes[owners].view(np.int64).tolist(),
-        "starts": [part.tobytes() for part in parts],
-    }
+def packed_starts(doc_ids, text_hashes, owner: np.ndarray, places: np.ndarray, groups: int) -> Iterator[tuple[int, bytes]]:
+    """Window starts by group of documents: the documents, the number of starts of each, and the starts.
+
+    ``owner`` is sorted. A row for each group, not for each document, keeps the number of rows small.
+    """
+    owners, first, counts = np.unique(owner, return_index=True, return_counts=True)
+    group = (text_hashes[owners] % np.uint64(groups)).astype(np.int64)
+    for number in np.unique(group):
+        own = np.flatnonzero(group == number)
+        at = np.repeat(first[own] - np.cumsum(counts[own]) + counts[own], counts[own]) + np.arange(counts[own].sum())
+        parts = [np.array([len(own)], "<i8"), doc_ids[owners[own]], text_hashes[owners[own]], counts[own].astype("<u4"), places[at].astype("<u4")]
+        yield int(number), b"".join(part.tobytes() for part in parts)
+
+
+def unpacked_starts(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document id, text hash and place of every window start of a packed row."""
+    count = int(np.frombuffer(packed, "<i8", 1)[0])
+    times = np.frombuffer(packed, "<u4", count, 8 + 16 * count)
+    doc_ids, text_hashes = np.frombuffer(packed, "<i8", count, 8), np.frombuffer(packed, "<u8", count, 8 + 8 * count)
+    return np.repeat(doc_ids, times), np.repeat(text_hashes, times), np.frombuffer(packed, "<u4", -1, 8 + 20 * count)
 
 
 def removal_runs(documents: DataFrame, window: int = 20, bucket_words: int = 2_000_000) -> DataFrame:
@@ -96,27 +111,22 @@ def removal_runs(documents: DataFrame, window: int = 20, bucket_words: int = 2_0
                 found = Windows(part.column("doc_id").to_numpy(), texts_of(part), window)
                 first, later = found.local_repeats()
                 place = found.at - found.starts[found.owner]
-                here = starts_by_document(found.doc_ids, found.text_hashes, found.owner[later], place[later])
-                count = len(here["doc_id"])
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": np.arange(count) % buckets, **here, "hashes": [None] * count,
-                }, schema=dealt)
+                for group, starts in packed_starts(found.doc_ids, found.text_hashes, found.owner[later], place[later], buckets):
+                    yield pa.RecordBatch.from_pydict({"bucket": [group], "starts": [starts], "hashes": [None]}, schema=dealt)
                 bucket = (found.hashes[first] >> np.uint64(32)) % np.uint64(buckets)
                 for b, chosen in enumerate(np.split(first[np.argsort(bucket, kind="stable")], np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))[:-1])):
                     if len(chosen):
                         yield pa.RecordBatch.from_pydict({
-                            "bucket": [b], "doc_id": [None], "text_hash": [None],
-                            "starts": [pack_places(found, chosen, place)], "hashes": [found.hashes[chosen].tobytes()],
+                            "bucket": [b], "starts": [pack_places(found, chosen)], "hashes": [found.hashes[chosen].tobytes()],
                         }, schema=dealt)
 
-    dealt = pa.schema([("bucket", pa.int64()), ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("starts", pa.binary()), ("hashes", pa.binary())])
-    rows = documents.mapInArrow(deal, "bucket long, doc_id long, text_hash long, starts binary, hashes binary")
-    local = rows.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(resolve, RUNS)
-    merged = local.groupBy("doc_id", "text_hash").agg(F.collect_list("starts").alias("starts"))
-    return merged.mapInArrow(merge_runs, "doc_id long, text_hash long, runs binary")
+    dealt = pa.schema([("bucket", pa.int64()), ("starts", pa.binary()), ("hashes", pa.binary())])
+    rows = documents.mapInArrow(deal, "bucket long, starts binary, hashes binary")
+    later = rows.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(partial(resolve, buckets), "bucket long, starts binary")
+    return later.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(merge_runs, RUNS)
 
 
-def pack_places(found: Windows, chosen: np.ndarray, place: np.ndarray) -> bytes:
+def pack_places(found: Windows, chosen: np.ndarray) -> bytes:
     """Documents of the chosen windows, and each window's document and place as small steps."""
     owners, count = np.unique(found.owner[chosen], return_counts=True)
     steps = np.diff(found.at[chosen], prepend=0)
@@ -139,25 +149,44 @@ def unpack_places(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return doc_ids, text_hashes, owner, at - starts[owner]
 
 
-def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find every window that has an earlier equal one in its bucket; pass on what the tasks before have found."""
-    waiting: list[tuple[bytes, bytes]] = []
-    current = None
+def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The other columns' values of all rows of one bucket, one bucket after another."""
+    current, waiting = None, []
     for batch in batches:
-        known = batch.filter(batch.column("doc_id").is_valid())
-        yield known.select(["doc_id", "text_hash", "starts"])
-        rest = batch.filter(batch.column("doc_id").is_null())
-        for bucket, starts, hashes in zip(*(rest.column(c).to_pylist() for c in ("bucket", "starts", "hashes")), strict=True):
+        for bucket, *row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             if bucket != current and waiting:
-                yield later_windows(waiting)
+                yield waiting
                 waiting = []
             current = bucket
-            waiting.append((starts, hashes))
+            waiting.append(tuple(row))
     if waiting:
-        yield later_windows(waiting)
+        yield waiting
+
+
+def resolve(groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Find every window that has an earlier equal one in its bucket; pass on what the tasks before have found.
+
+    The result is dealt by group of documents, as those rows are.
+    """
+    schema = pa.schema([("bucket", pa.int64()), ("starts", pa.binary())])
 
+    def unresolved() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = batch.column("hashes").is_null()
+            passed.append(batch.filter(known).select(["bucket", "starts"]))
+            yield batch.filter(pc.invert(known))
+
+    passed: list[pa.RecordBatch] = []
+    for rows in by_bucket(unresolved()):
+        found = list(later_windows(rows, groups))
+        yield pa.RecordBatch.from_pydict({"bucket": [g for g, _ in found], "starts": [s for _, s in found]}, schema=schema)
+        yield from passed
+        passed.clear()
+    yield from passed
 
-def later_windows(packed: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+
+def later_windows(packed: list[tuple[bytes, bytes]], groups: int) -> Iterator[tuple[int, bytes]]:
+    """The windows of a bucket that have an earlier equal one, by group of documents."""
     hashes = np.concatenate([np.frombuffer(h, "<u8") for _, h in packed])
     order = np.argsort(hashes)
     equal = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
@@ -176,7 +205,7 @@ def later_windows(packed: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
             place.append(p[chosen])
             shift += len(d)
     if not owner:
-        return pa.RecordBatch.from_pydict({"doc_id": [], "text_hash": [], "starts": []}, schema=RUN_SCHEMA)
+        return
     hashes = hashes[shared]
     doc_ids, text_hashes, owner, place = map(np.concatenate, (doc_ids, text_hashes, owner, place))
     order = np.lexsort((place, doc_ids[owner], hashes))
@@ -186,24 +215,27 @@ def later_windows(packed: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
     later = (doc_ids[owner] > doc_ids[owner[head]]) | (place > place[head])
     owner, place = owner[later], place[later]
     order = np.argsort(owner, kind="stable")
-    return pa.RecordBatch.from_pydict(starts_by_document(doc_ids, text_hashes, owner[order], place[order]), schema=RUN_SCHEMA)
-
-
-RUN_SCHEMA = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("starts", pa.binary())])
+    yield from packed_starts(doc_ids, text_hashes, owner[order], place[order], groups)
 
 
 def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each document's window starts into maximal runs."""
-    for batch in batches:
-        runs = []
-        for parts in batch.column("starts").to_pylist():
-            starts = np.unique(np.frombuffer(b"".join(parts), "<u4"))
-            cuts = np.flatnonzero(np.diff(starts) > 1)
-            runs.append(np.stack([starts[np.append(0, cuts + 1)], starts[np.append(cuts, -1)]], 1).astype("<u4").tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(runs, pa.binary())], names=["doc_id", "text_hash", "runs"])
-
-
-def without_repeats(documents: DataFrame, window: int = 20, broadcast_bytes: int = 32 << 20) -> DataFrame:
+    for rows in by_bucket(batches):
+        doc_ids, text_hashes, places = map(np.concatenate, zip(*(unpacked_starts(starts) for (starts,) in rows), strict=True))
+        order = np.lexsort((places, text_hashes, doc_ids))
+        doc_ids, text_hashes, places = doc_ids[order], text_hashes[order], places[order].astype(np.int64)
+        changed = (np.diff(doc_ids) != 0) | (np.diff(text_hashes) != 0)
+        first = np.append(0, np.flatnonzero(changed | (np.diff(places) > 1)) + 1)
+        last = np.append(first[1:] - 1, len(places) - 1)
+        runs = np.stack([places[first], places[last]], 1).astype("<u4")
+        heads = np.append(0, np.flatnonzero(changed) + 1)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(doc_ids[heads]), pa.array(text_hashes[heads].view(np.int64)),
+            pa.array([part.tobytes() for part in np.split(runs, np.searchsorted(first, heads[1:]))], pa.binary()),
+        ], names=["doc_id", "text_hash", "runs"])
+
+
+def without_repeats(documents: DataFrame, window: int = 20, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Remove every word that lies in a window of ``window`` words whose sequence also starts earlier.
 
     Earlier means in a document of smaller ``doc_id`` or further up in the same one; the first occurrence stays.
@@ -217,10 +249,8 @@ def without_repeats(documents: DataFrame, window: int = 20, broadcast_bytes: int
     last = (1 << 63) - 1
     keyed = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     runs = removal_runs(keyed, window).checkpoint()
-    size = runs.agg(F.sum(F.length("runs") + 16)).first()[0] or 0
-    joined = keyed.withColumn("text_hash", F.xxhash64("text")).join(
-        F.broadcast(runs) if size <= broadcast_bytes else runs, ["doc_id", "text_hash"], "left"
-    )
+    small = sent_if_small(runs, F.length("runs") + 16, broadcast_bytes)
+    joined = keyed.withColumn("text_hash", F.xxhash64("text")).join(small, ["doc_id", "text_hash"], "left")
 
     def cut(batch: pa.RecordBatch) -> dict[str, object]:
         texts, n_words, n_removed = [], [], []

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.labels import COMPLETED
+from .sizing import bounded_broadcast
 from .temporal import in_force
 
 
@@ -26,6 +27,11 @@ def distinct_order_lines(details: DataFrame) -> DataFrame:
     return details.repartition("order_id").dropDuplicates(["order_id", "product_id"])
 
 
+def lines_among(details: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines of ``orders`` only; few orders are applied at the scan, before any line is shuffled."""
+    return details.join(bounded_broadcast(orders.select("order_id").distinct()), "order_id", "left_semi")
+
+
 def distinct_purchase_lines(details: DataFrame) -> DataFrame:
     """Purchase lines counted once, hash-partitioned by purchase id."""
     return details.repartition("purchase_id").dropDuplicates(["purchase_id", "material_id"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.labels import PLACEHOLDER_VENDOR_ID, PLACEHOLDER_VENDOR_NAME, SEED_UNITS, status_name
-from ..operators.lines import distinct_order_lines
+from ..operators.lines import distinct_order_lines, lines_among
 from ..session import fresh_folder
 from ..sources.schema import SCHEMAS, SHOP_TABLES
 from ..sources.tables import ShopTables, read_table, tables_from, write_tables
@@ -45,8 +45,13 @@ def with_defaults(tables: ShopTables) -> ShopTables:
 
 
 def apply_defaults(spark: SparkSession, source) -> DataFrame:
-    """The unit table with any missing seed units added; stored rows stay as they are."""
-    return with_defaults(tables_from(spark, source))["uom"]
+    """Write the unit and vendor tables with any missing seed rows; returns the units.
+
+    Stored rows stay as they are.
+    """
+    seeded = with_defaults(tables_from(spark, source))
+    run, _ = write_tables(seeded, ["uom", "purveyors"], fresh_folder(spark, "defaults"))
+    return read_table(spark, run, "uom")
 
 
 def write_tables_job(spark: SparkSession, source, dest: str | None = None) -> DataFrame:
@@ -169,7 +174,9 @@ def lookup_affected(spark: SparkSession, source) -> DataFrame:
         .select("change_id", "material_id")
     )
     by_product = changes.join(recipe_materials, "product_id", "inner").select("change_id", "material_id")
-    order_products = distinct_order_lines(t["order_details"]).select("order_id", "product_id")
+    order_products = distinct_order_lines(
+        lines_among(t["order_details"], changes.where("order_id is not null"))
+    ).select("order_id", "product_id")
     by_order = (
         changes.select("change_id", "order_id")
         .join(order_products, "order_id", "inner")

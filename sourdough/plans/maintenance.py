@@ -211,8 +211,11 @@ def _product_candidates(tables, batch: DataFrame | None):
     return changes, failures, _accepted(changes, failures)
 
 
-def name_registrations(tables, batch: DataFrame | None = None) -> DataFrame:
-    """(kind, name, id) for vendor, unit and material names first seen in accepted documents."""
+def name_registrations(
+    tables, batch: DataFrame | None = None, kinds: tuple[str, ...] = ("new_purchase", "new_product")
+) -> DataFrame:
+    """(kind, name, id) for vendor, unit and material names first seen in accepted documents of ``kinds``."""
+    batch = (tables["change_feed"] if batch is None else batch).filter(F.col("kind").isin(*kinds))
     _, _, purchases = _purchase_candidates(tables, batch)
     _, _, products = _product_candidates(tables, batch)
     vendor_names = purchases.select(F.col("vendor_name").alias("name"))
@@ -259,7 +262,7 @@ def register_names(spark: SparkSession, source) -> DataFrame:
 
 def record_purchases_batch(tables, batch: DataFrame | None = None) -> Applied:
     changes, failures, ok = _purchase_candidates(tables, batch)
-    names = name_registrations(tables, batch)
+    names = name_registrations(tables, batch, ("new_purchase",))
     named = _with_registered(tables, names)
     vendor_ids = named["purveyors"].select(F.col("vendor_name").alias("_vn"), "vendor_id")
     headers = next_ids(ok.drop("vendor_id", "purchase_id"), tables["purchases"], "purchase_id", "purchase_id", _doc_order()).join(
@@ -293,7 +296,7 @@ def record_purchases(spark: SparkSession, source) -> DataFrame:
 
 def register_products_batch(tables, batch: DataFrame | None = None) -> Applied:
     changes, failures, ok = _product_candidates(tables, batch)
-    named = _with_registered(tables, name_registrations(tables, batch))
+    named = _with_registered(tables, name_registrations(tables, batch, ("new_product",)))
     unit = F.coalesce(F.col("uom_name"), F.lit(DEFAULT_PRODUCT_UNIT))
     units = named["uom"].select(F.col("uom_name").alias("_un"), "uom_id")
     products = (
@@ -362,7 +365,8 @@ def upsert_vendors(spark: SparkSession, source) -> DataFrame:
 
 
 def edit_orders_batch(tables, batch: DataFrame | None = None) -> Applied:
-    changes = latest_change(_feed(tables, "order_edit", batch), "order_id")
+    feed = _feed(tables, "order_edit", batch)
+    changes = latest_change(feed, "order_id").unionByName(feed.filter(F.col("order_id").isNull()))  # the latter are rejected
     failures = quality.order_line_failures(changes, tables["products"]).unionByName(
         quality._unknown(changes, tables["shop_orders"], "order_id", "unknown_order")
     )
@@ -403,7 +407,8 @@ def edit_orders(spark: SparkSession, source) -> DataFrame:
 
 
 def edit_purchases_batch(tables, batch: DataFrame | None = None) -> Applied:
-    changes = latest_change(_feed(tables, "purchase_edit", batch), "purchase_id")
+    feed = _feed(tables, "purchase_edit", batch)
+    changes = latest_change(feed, "purchase_id").unionByName(feed.filter(F.col("purchase_id").isNull()))  # the latter are rejected
     failures = quality.material_line_failures(changes, tables["materials"], with_amount=True).unionByName(
         quality._unknown(changes, tables["purchases"], "purchase_id", "unknown_purchase")
     )

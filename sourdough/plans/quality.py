@@ -24,6 +24,7 @@ from ..operators.changes import (
     no_lines,
     resolve,
 )
+from ..operators.lines import lines_among
 from ..operators.ordering import global_position
 from ..operators.recipes import NOT_AFTER_OPEN_ROWS, run_revisions
 from ..operators.temporal import asof_join
@@ -498,7 +499,7 @@ def _edit_sides(tables) -> tuple[DataFrame, DataFrame, DataFrame]:
         tables["shop_orders"].select("order_id", "price_total"), "order_id", "inner"
     )
     old = edits.select("change_id", "order_id").join(
-        tables["order_details"].dropDuplicates(["order_id", "product_id"]), "order_id", "inner"
+        lines_among(tables["order_details"], edits).dropDuplicates(["order_id", "product_id"]), "order_id", "inner"
     )
     lines = resolve(change_lines(edits), tables["products"], "product_name", "product_id").filter(
         F.col("resolved_id").isNotNull()

@@ -26,3 +26,20 @@ def known_sum(value: Column, precision: int = 38, scale: int = 7) -> Column:
         (F.count(F.lit(1)) > 0) & (F.count(value) == F.count(F.lit(1))),
         F.sum(value),
     ).cast(f"decimal({precision},{scale})")
+
+
+def quotient5(value: Column, quantity: Column, precision: int = 10) -> Column:
+    """value / quantity to 5 decimals, half away from zero; NULL if it does not fit.
+
+    Both inputs are brought to whole units of their smallest scale, and the
+    quotient is rounded from the integer remainder, so no intermediate decimal
+    division can round first.  A quantity of 0 gives NULL.
+    """
+    v = (value * F.lit(10**9)).cast("decimal(38,0)")
+    q = F.nullif((quantity * F.lit(10**4)).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+    av, aq = F.abs(v), F.abs(q)
+    rem = av % aq
+    whole = ((av - rem) / aq).cast("decimal(38,0)")
+    up = F.when(rem * 2 >= aq, F.lit(1)).otherwise(F.lit(0))
+    sign = F.when((v < 0) != (q < 0), F.lit(-1)).otherwise(F.lit(1))
+    return ((whole + up) * sign / F.lit(10**5)).try_cast(f"decimal({precision},5)")

@@ -31,6 +31,7 @@ from ..operators.changes import (
     next_ids,
     resolve,
 )
+from ..operators.prices import APPENDED, price_outcomes
 from ..sources.schema import SCHEMAS, VENDOR_FIELDS
 from ..session import fresh_folder, work_folder
 from ..sources.tables import ShopTables, read_table, tables_from, write_tables
@@ -365,12 +366,10 @@ def upsert_vendors(spark: SparkSession, source) -> DataFrame:
 
 
 def edit_orders_batch(tables, batch: DataFrame | None = None) -> Applied:
-    feed = _feed(tables, "order_edit", batch)
-    changes = latest_change(feed, "order_id").unionByName(feed.filter(F.col("order_id").isNull()))  # the latter are rejected
-    failures = quality.order_line_failures(changes, tables["products"]).unionByName(
-        quality._unknown(changes, tables["shop_orders"], "order_id", "unknown_order")
-    )
-    ok = _accepted(changes, failures)
+    """Per order the latest valid edit applies; a rejected edit changes nothing."""
+    changes = _feed(tables, "order_edit", batch)
+    failures = quality.order_edit_failures(changes, tables["shop_orders"], tables["products"])
+    ok = latest_change(_accepted(changes, failures), "order_id")
     lines = resolve(change_lines(ok, "order_id"), tables["products"], "product_name", "product_id").select(
         "order_id", F.col("resolved_id").alias("product_id"), "quantity"
     )
@@ -431,41 +430,24 @@ def edit_purchases(spark: SparkSession, source) -> DataFrame:
 def reprice_batch(tables, batch: DataFrame | None = None) -> Applied:
     """Append a price row where the price in force changes; overwrite units when given.
 
-    Accepted changes and stored price rows of a product form one timeline.  A
-    change that is not appended repeats the price already in force, so the
-    price in force before any change is simply the previous element's price,
-    and a change is appended exactly when its price differs from it.
+    Stored price rows never change, so a change that would set a second price
+    for the same product and second is rejected with its unit.
     """
     changes = _feed(tables, "reprice", batch)
     failures = quality.reprice_failures(changes, tables["products"], tables["uom"])
-    ok = _accepted(changes, failures).withColumn("_t", made_second())
-    stored = tables["product_prices"]
-    touched = ok.select("product_id").distinct()
-    timeline = (
-        stored.join(touched, "product_id", "left_semi")
-        .select("product_id", "price", F.col("effective_timestamp").alias("_t"), F.lit(0).alias("_stored_last"),
-                F.lit(None).cast("bigint").alias("change_seq"), F.lit(None).cast("bigint").alias("change_id"))
-        .unionByName(ok.select("product_id", "price", "_t", F.lit(1).alias("_stored_last"), "change_seq", "change_id"))
-    )
-    w = Window.partitionBy("product_id").orderBy("_t", "_stored_last", "change_seq", "change_id")
-    appended = (
-        timeline.withColumn("_prev", F.lag("price").over(w))
-        .filter(F.col("change_id").isNotNull() & (F.col("_prev").isNull() | (F.col("_prev") != F.col("price"))))
-        .select("product_id", "price", F.col("_t").alias("effective_timestamp"), "change_seq", "change_id")
-    )
-    # Two appended changes within one second share a key; the later one wins.
-    last_per_time = appended.groupBy("product_id", "effective_timestamp").agg(
-        F.max_by("price", F.struct("change_seq", "change_id")).alias("price")
-    ).select("product_id", "price", "effective_timestamp")
-    prices = _replace(stored, last_per_time, ["product_id", "effective_timestamp"])
-    units = latest_change(ok.filter(F.col("uom_name").isNotNull()), "product_id").join(
+    valid = _accepted(changes, failures)
+    work_folder(tables.spark)
+    outcomes = price_outcomes(tables["product_prices"], valid).checkpoint()  # rejects, prices and units read it
+    failures = failures.unionByName(quality.reprice_time_failures(outcomes))
+    appended = outcomes.filter(F.col("outcome") == APPENDED).select("product_id", "price", "effective_timestamp")
+    units = latest_change(_accepted(valid, failures).filter(F.col("uom_name").isNotNull()), "product_id").join(
         tables["uom"].select("uom_name", F.col("uom_id").alias("_uid")), "uom_name", "inner"
     )
     products = tables["products"].join(units.select("product_id", "_uid"), "product_id", "left").select(
         "product_id", "product_name", F.coalesce(F.col("_uid"), F.col("uom_id")).alias("uom_id")
     )
-    new = tables.with_tables(product_prices=prices, products=products)
-    return Applied(new, last_per_time, _rejects(failures, "reprice"))
+    new = tables.with_tables(product_prices=tables["product_prices"].unionByName(appended), products=products)
+    return Applied(new, appended, _rejects(failures, "reprice"))
 
 
 def reprice_products(spark: SparkSession, source) -> DataFrame:
@@ -810,15 +792,15 @@ FROM upd u JOIN purveyors p USING (vendor_id)
 """
 
 EDIT_ORDERS_SQL = f"""
-WITH {_C}, w AS (SELECT * FROM c WHERE kind = 'order_edit' QUALIFY {_LATEST.format('order_id')}),
+WITH {_C}, w AS (SELECT * FROM c WHERE kind = 'order_edit'),
 l AS (SELECT change_id, order_id, unnest(lines) AS l FROM w),
 r AS (SELECT l.*, (SELECT max(product_id) FROM products p WHERE p.product_name = l.l.item_name) AS pid FROM l),
-bad AS (SELECT change_id FROM w WHERE lines IS NULL OR len(lines) = 0 OR order_id IS NULL
+bad AS (SELECT change_id FROM w WHERE lines IS NULL OR len(lines) = 0 OR order_id IS NULL OR order_total IS NULL
           OR order_id NOT IN (SELECT order_id FROM shop_orders)
         UNION SELECT change_id FROM r WHERE pid IS NULL OR l.quantity IS NULL OR l.quantity <= 0 OR l.amount < 0
-        UNION SELECT change_id FROM r WHERE pid IS NOT NULL GROUP BY change_id, pid HAVING count(*) > 1)
-SELECT order_id, pid AS product_id, l.quantity AS quantity FROM r
-WHERE change_id NOT IN (SELECT change_id FROM bad)
+        UNION SELECT change_id FROM r WHERE pid IS NOT NULL GROUP BY change_id, pid HAVING count(*) > 1),
+won AS (SELECT change_id FROM w WHERE change_id NOT IN (SELECT change_id FROM bad) QUALIFY {_LATEST.format('order_id')})
+SELECT order_id, pid AS product_id, l.quantity AS quantity FROM r WHERE change_id IN (SELECT change_id FROM won)
 """
 
 EDIT_PURCHASES_SQL = f"""
@@ -835,18 +817,23 @@ WHERE change_id NOT IN (SELECT change_id FROM bad)
 """
 
 REPRICE_PRODUCTS_SQL = f"""
-WITH {_C},
+WITH RECURSIVE {_C},
 v AS (SELECT *, date_trunc('second', made_at) AS t FROM c
       WHERE kind = 'reprice' AND product_id IN (SELECT product_id FROM products) AND price IS NOT NULL AND price >= 0
         AND (uom_name IS NULL OR uom_name IN (SELECT uom_name FROM uom))),
-tl AS (SELECT product_id, price, effective_timestamp AS t, 0 AS o, CAST(NULL AS BIGINT) AS change_seq,
-              CAST(NULL AS BIGINT) AS change_id
-       FROM product_prices WHERE product_id IN (SELECT product_id FROM v)
-       UNION ALL SELECT product_id, price, t, 1, change_seq, change_id FROM v),
-a AS (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY t, o, change_seq, change_id) AS prev FROM tl)
-SELECT product_id, price, t AS effective_timestamp FROM a
-WHERE change_id IS NOT NULL AND (prev IS NULL OR prev <> price)
-QUALIFY row_number() OVER (PARTITION BY product_id, t ORDER BY change_seq DESC, change_id DESC) = 1
+steps AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY t, made_at NULLS FIRST, change_seq, change_id) AS n
+          FROM (SELECT product_id, price, effective_timestamp AS t, NULL AS made_at, NULL AS change_seq, NULL AS change_id
+                FROM product_prices WHERE product_id IN (SELECT product_id FROM v)
+                UNION ALL SELECT product_id, price, t, made_at, change_seq, change_id FROM v)),
+walk AS (
+  SELECT product_id, n, price AS in_force, t AS since, change_id IS NOT NULL AS appended FROM steps WHERE n = 1
+  UNION ALL
+  SELECT s.product_id, s.n,
+         CASE WHEN s.change_id IS NULL OR s.t > w.since THEN s.price ELSE w.in_force END,
+         CASE WHEN s.change_id IS NULL OR (s.price <> w.in_force AND s.t > w.since) THEN s.t ELSE w.since END,
+         s.change_id IS NOT NULL AND s.price <> w.in_force AND s.t > w.since
+  FROM walk w JOIN steps s ON s.product_id = w.product_id AND s.n = w.n + 1)
+SELECT product_id, in_force AS price, since AS effective_timestamp FROM walk WHERE appended
 """
 
 _VALID_STATUS = f"""w AS (SELECT * FROM c WHERE kind = 'order_status'

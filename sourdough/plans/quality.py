@@ -26,6 +26,7 @@ from ..operators.changes import (
 )
 from ..operators.lines import lines_among
 from ..operators.ordering import global_position
+from ..operators.prices import TIME_TAKEN, price_outcomes
 from ..operators.recipes import NOT_AFTER_OPEN_ROWS, run_revisions
 from ..operators.temporal import asof_join
 from ..sources.schema import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, TEXT_LIMITS
@@ -168,6 +169,14 @@ def _unknown(changes: DataFrame, table: DataFrame, key: str, rule: str) -> DataF
     return changes.join(table.select(key), key, "left_anti").select("change_id", F.lit(rule).alias("rule"))
 
 
+def order_edit_failures(changes: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    return _union(
+        _unknown(changes, orders, "order_id", "unknown_order"),
+        _flags(changes, {"missing_total": F.col("order_total").isNull()}),
+        order_line_failures(changes, products),
+    )
+
+
 def material_line_failures(changes: DataFrame, materials: DataFrame, with_amount: bool) -> DataFrame:
     lines = resolve(change_lines(changes), materials, "material_name", "material_id")
     rules = {
@@ -191,6 +200,17 @@ def reprice_failures(changes: DataFrame, products: DataFrame, units: DataFrame)
     )
 
 
+def reprice_time_failures(outcomes: DataFrame) -> DataFrame:
+    """Price changes that would set a second price for one product and second."""
+    return outcomes.filter(F.col("outcome") == TIME_TAKEN).select("change_id", F.col("outcome").alias("rule"))
+
+
+def all_reprice_failures(tables, changes: DataFrame) -> DataFrame:
+    static = reprice_failures(changes, tables["products"], tables["uom"])
+    valid = changes.join(static, "change_id", "left_anti")
+    return static.unionByName(reprice_time_failures(price_outcomes(tables["product_prices"], valid)))
+
+
 def revision_lines(changes: DataFrame, materials: DataFrame) -> DataFrame:
     lines = resolve(change_lines(changes, "product_id", "made_at", "change_seq"), materials, "material_name", "material_id")
     return lines.select(
@@ -258,11 +278,10 @@ def change_failures(tables) -> DataFrame:
         purchase_failures(of("new_purchase"), tables["purveyors"]),
         product_failures(of("new_product"), tables["products"]),
         vendor_failures(of("vendor_upsert"), tables["purveyors"]),
-        _unknown(of("order_edit"), tables["shop_orders"], "order_id", "unknown_order"),
-        order_line_failures(of("order_edit"), tables["products"]),
+        order_edit_failures(of("order_edit"), tables["shop_orders"], tables["products"]),
         _unknown(of("purchase_edit"), tables["purchases"], "purchase_id", "unknown_purchase"),
         material_line_failures(of("purchase_edit"), tables["materials"], with_amount=True),
-        reprice_failures(of("reprice"), tables["products"], tables["uom"]),
+        all_reprice_failures(tables, of("reprice")),
         revision_failures(tables, of("recipe_revision")),
         status_failures(of("order_status"), tables["shop_orders"]),
         paid_failures(of("order_paid"), tables["shop_orders"]),

@@ -3,12 +3,14 @@
 ``ChangeStream`` reads submitted changes as they land in the feed location and
 applies each micro-batch to the shop tables:
 
-* redelivered changes (a ``change_id`` already applied) are skipped;
+* redelivered changes (a ``change_id`` of an earlier committed batch) are skipped;
 * each batch is validated and applied whole, in effective order by kind, and
   the rejected changes are written to a quarantine folder;
-* the resulting tables are written as a new committed version named by the
-  batch id, so a retried batch rewrites the same version and a restart resumes
-  from the stream checkpoint and the latest committed version.
+* where the newest change to an order, purchase or vendor wins, an older one
+  that arrives later is logged but changes nothing;
+* the resulting tables are written as a new version, which counts only once its
+  commit is written last.  A batch that stopped before its commit is applied
+  again from the version before it.
 
 With ``refresh_costs`` the stream also keeps both cost ledgers current: every
 batch computes the earliest business date its changes make stale and replays
@@ -18,53 +20,36 @@ dropped, so no watermark is used), then costs products.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans import maintenance, params
-from ..plans.costing import product_cost_rows, replay_ledger
-from ..plans.quality import stale_dates
+from ..plans import params, quality
+from ..plans.nightly import STORED, apply_changes, recosted, stale_from
 from ..session import fresh_folder, work_folder
 from ..sources.schema import SCHEMAS
 from ..sources.tables import ShopTables, read_table, table_path, tables_from, write_tables
 
-# Order in which one batch's kinds are applied; each step sees the previous ones.
-APPLY_ORDER: tuple[tuple[str, Callable], ...] = (
-    ("vendor_upsert", maintenance.upsert_vendors_batch),
-    ("new_product", maintenance.register_products_batch),
-    ("new_purchase", maintenance.record_purchases_batch),
-    ("reprice", maintenance.reprice_batch),
-    ("recipe_revision", maintenance.revise_recipes_batch),
-    ("new_order", maintenance.record_orders_batch),
-    ("new_preorder", maintenance.record_preorders_batch),
-    ("order_edit", maintenance.edit_orders_batch),
-    ("purchase_edit", maintenance.edit_purchases_batch),
-    ("order_status", maintenance.set_order_status_batch),
-    ("order_status", maintenance.rebase_preorders_batch),
-    ("order_paid", maintenance.set_order_paid_batch),
-    ("order_delete", maintenance.delete_orders_batch),
-    ("purchase_delete", maintenance.delete_purchases_batch),
-    ("product_delete", maintenance.delete_products_batch),
-    ("vendor_delete", maintenance.delete_vendors_batch),
+LOG_SCHEMA = (
+    "batch_id bigint, change_id bigint, kind string, accepted boolean, entity bigint, made_at timestamp_ntz, change_seq bigint"
 )
-
-STORED = tuple(t for t in SCHEMAS if t != "change_feed")
-LOG_SCHEMA = "batch_id bigint, change_id bigint, kind string, accepted boolean"
 COMMIT_SCHEMA = "batch_id bigint, location string"
 
+# Kinds where the newest change to one entity wins, with the column naming that entity.
+LATEST_WINS = {
+    "order_edit": "order_id",
+    "order_status": "order_id",
+    "order_paid": "order_id",
+    "purchase_edit": "purchase_id",
+    "vendor_upsert": "vendor_id",
+}
 
-def _cut_changed(before: ShopTables, after: ShopTables) -> ShopTables:
-    """Checkpoint the tables a step changed, so later steps start from data, not plans.
 
-    Without the cut, every step would re-run the whole chain of earlier steps
-    each time it evaluates a table.
-    """
-    changed = {name: frame.checkpoint() for name, frame in after.changed_since(before).items()}
-    return after.with_tables(**changed)
+def _entity():
+    """The entity a latest-wins change is about; NULL for all other changes."""
+    return F.coalesce(*[F.when(F.col("kind") == kind, F.col(key)) for kind, key in LATEST_WINS.items()])
 
 
 def feed_glob(location: str) -> str:
@@ -90,12 +75,14 @@ class ChangeStream:
     def version(self, batch_id: int) -> str:
         return f"{self.out}/versions/batch-{batch_id:012d}"
 
+    def __post_init__(self) -> None:
+        # Both logs exist from the start, so a read that fails is an error and never means "nothing applied yet".
+        for name, schema in (("commits", COMMIT_SCHEMA), ("log", LOG_SCHEMA)):
+            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.out}/{name}/batch=-1")
+
     def committed(self) -> DataFrame:
         """(batch_id, location) of every committed table version."""
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.out}/commits")
-        except Exception:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.out}/commits").select("batch_id", "location")
 
     def current_tables(self) -> ShopTables:
         """The latest committed version, or the source tables before the first batch."""
@@ -105,59 +92,57 @@ class ChangeStream:
         run = latest[0].location
         return ShopTables(self.spark, None, {n: read_table(self.spark, run, n) for n in STORED})
 
-    def applied_ids(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.out}/log").select("change_id")
-        except Exception:
-            return self.spark.createDataFrame([], "change_id bigint")
+    def log(self) -> DataFrame:
+        """Every change of the committed batches, once, with whether it passed its rules."""
+        log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.out}/log").drop("batch")
+        return log.join(self.committed().select("batch_id"), "batch_id", "left_semi")
+
+    def overtaken(self, batch: DataFrame) -> DataFrame:
+        """Changes of ``batch`` older than one already applied to the same entity."""
+        # Of purchase edits the newest counts even when rejected; elsewhere a rejected change has no effect.
+        counts = F.col("accepted") | (F.col("kind") == "purchase_edit")
+        newest = self.log().filter(counts & F.col("entity").isNotNull()).groupBy("kind", "entity").agg(
+            F.max(F.struct("made_at", "change_seq", "change_id")).alias("_newest")
+        )
+        order = F.struct("made_at", "change_seq", "change_id")
+        return batch.withColumn("entity", _entity()).join(newest, ["kind", "entity"]).filter(order < F.col("_newest")).select(
+            *batch.columns
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.committed().filter(F.col("batch_id") == batch_id).limit(1).count():
+        if not self.committed().filter(F.col("batch_id") == batch_id).isEmpty():
             return  # a retried batch that already committed
-        batch = batch.dropDuplicates(["change_id"]).join(self.applied_ids(), "change_id", "left_anti")
-        tables = self.current_tables()
-        before = tables
-        rejects = []
         work_folder(self.spark)
-        batch = batch.checkpoint()
-        for _kind, step in APPLY_ORDER:
-            applied = step(tables, batch)
-            tables = _cut_changed(tables, applied.tables)
-            rejects.append(applied.rejects.checkpoint())
-        refused = rejects[0]
-        for r in rejects[1:]:
-            refused = refused.unionByName(r)
-        frames = {name: tables[name] for name in STORED}
+        batch = batch.dropDuplicates(["change_id"]).join(self.log().select("change_id"), "change_id", "left_anti").checkpoint()
+        late = self.overtaken(batch).checkpoint()
+        before = self.current_tables()
+        current = batch.join(late.select("change_id"), "change_id", "left_anti").checkpoint()
+        tables, refused = apply_changes(before, current)
+        if not late.isEmpty():
+            refused = refused.unionByName(quality.change_failures(before.with_tables(change_feed=late)))
+        quarantine = f"{self.out}/quarantine/batch={batch_id}"
+        refused.write.mode("overwrite").parquet(quarantine)
+        refused = self.spark.read.parquet(quarantine)
         if self.refresh_costs:
-            frames.update(self._refreshed_costs(before, tables, batch))
-        run, _ = write_tables(frames, list(STORED), self.version(batch_id))
-        refused.distinct().write.mode("overwrite").parquet(f"{self.out}/quarantine/batch={batch_id}")
-        rejected_ids = refused.select("change_id").distinct().withColumn("_r", F.lit(True))
-        log = batch.select("change_id", "kind").join(rejected_ids, "change_id", "left").select(
+            accepted = current.join(refused, "change_id", "left_anti")
+            tables = recosted(tables, stale_from(before, tables, accepted, self.today), self.today, self.recorded_at)
+        run, _ = write_tables(tables, list(STORED), self.version(batch_id))
+        self.write_log(batch, refused, batch_id)
+        commit = self.spark.createDataFrame([(batch_id, run)], COMMIT_SCHEMA)
+        commit.write.mode("overwrite").parquet(f"{self.out}/commits/batch={batch_id}")
+
+    def write_log(self, batch: DataFrame, refused: DataFrame, batch_id: int) -> None:
+        rejected = refused.select("change_id").distinct().withColumn("_r", F.lit(True))
+        log = batch.join(rejected, "change_id", "left").select(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             "change_id",
             "kind",
             F.col("_r").isNull().alias("accepted"),
+            _entity().alias("entity"),
+            "made_at",
+            "change_seq",
         )
         log.write.mode("overwrite").parquet(f"{self.out}/log/batch={batch_id}")
-        commit = self.spark.createDataFrame([(batch_id, run)], COMMIT_SCHEMA)
-        commit.write.mode("overwrite").parquet(f"{self.out}/commits/batch={batch_id}")
-
-    def _refreshed_costs(self, before: ShopTables, after: ShopTables, batch: DataFrame) -> dict[str, DataFrame]:
-        """Replay the material ledger from the batch's stale date, then cost products."""
-        stale = stale_dates(before.with_tables(change_feed=batch), self.recorded_at)
-        start = stale.filter(F.col("day") < F.lit(self.today)).agg(F.min("day")).first()[0] or self.today
-        ledger, _ = replay_ledger(after, start, self.today, self.recorded_at, keep_before_start=True)
-        ledger = ledger.unionByName(
-            after["material_costs"].filter(F.col("cost_date") > F.lit(self.today))
-        )
-        costed = after.with_tables(material_costs=ledger)
-        new_costs = product_cost_rows(costed, self.today).withColumn(
-            "record_timestamp", F.lit(self.recorded_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-        )
-        keys = ["product_id", "cost_date"]
-        products = after["product_costs"].join(new_costs.select(*keys), keys, "left_anti").unionByName(new_costs)
-        return {"material_costs": ledger, "product_costs": products}
 
     def run(self, max_files_per_trigger: int | None = None) -> None:
         """Process everything available now, then stop (restartable)."""
@@ -173,18 +158,15 @@ class ChangeStream:
         )
         query.awaitTermination()
 
-    def log(self) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.out}/log")
-
     def latest(self) -> ShopTables:
         return self.current_tables()
 
 
 def apply_change_stream(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Apply the change feed as a stream; returns the per-change log (batch, accepted)."""
+    """Apply the change feed as a stream; returns each change with its batch and whether it was accepted."""
     stream = ChangeStream(spark, source, out or fresh_folder(spark, "change-stream"))
     stream.run()
-    return stream.log()
+    return stream.log().select("batch_id", "change_id", "kind", "accepted")
 
 
 def refresh_costs_stream(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:

@@ -5,9 +5,13 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
+from sourdough.plans.nightly import STORED
 from sourdough.sources.schema import SCHEMAS
 from sourdough.sources.tables import table_path
-from sourdough.streaming.changes import STORED, ChangeStream
+from sourdough.streaming.changes import ChangeStream
 
 from .golden import golden_tables
 from .test_maintenance import changes, line
@@ -68,3 +72,41 @@ def test_restart_equals_uninterrupted_run(spark):
     log = restarted.log().collect()
     assert sorted(r.change_id for r in log) == [1, 2, 101, 102]
     assert SCHEMAS["shop_orders"].fieldNames() == restarted.latest()["shop_orders"].columns
+
+
+class Stopped(Exception):
+    pass
+
+
+class StopsBeforeCommit(ChangeStream):
+    """A stream whose process ends after a batch's log and before its commit."""
+
+    def write_log(self, batch, refused, batch_id):
+        super().write_log(batch, refused, batch_id)
+        raise Stopped
+
+
+def status_change(spark, change_id, hour, status):
+    # A made-up status change of order 1.
+    row = changes(spark, {"kind": "order_status", "made_at": datetime(2024, 1, 6, hour), "order_id": 1, "order_status": status})
+    return row.withColumn("change_id", F.lit(change_id).cast("bigint"))
+
+
+def order_status(stream):
+    return stream.latest()["shop_orders"].filter("order_id = 1").first().order_status
+
+
+def test_no_change_is_lost_and_the_newest_wins(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    make_source(spark, f"{root}/src")
+    newest = status_change(spark, 1, 10, "已取消")
+    with pytest.raises(Stopped):
+        StopsBeforeCommit(spark, f"{root}/src", f"{root}/out").apply_batch(newest, 0)
+    stream = ChangeStream(spark, f"{root}/src", f"{root}/out")
+    assert stream.log().isEmpty()
+    stream.apply_batch(newest, 0)
+    assert order_status(stream) == "已取消"
+
+    stream.apply_batch(status_change(spark, 2, 8, "準備中"), 1)
+    assert order_status(stream) == "已取消"
+    assert {(r.change_id, r.accepted) for r in stream.log().collect()} == {(1, True), (2, True)}

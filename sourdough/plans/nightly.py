@@ -57,14 +57,15 @@ def apply_changes(tables: ShopTables, batch: DataFrame) -> tuple[ShopTables, Dat
     """The tables after every kind of change in ``batch``, and the rejected changes with their rules."""
     work_folder(tables.spark)
     present = {r.kind for r in batch.select("kind").distinct().collect()}
-    rejects = [tables.spark.createDataFrame([], maintenance.REJECTS_SCHEMA)]
+    rejects = fresh_folder(tables.spark, "rejects")
+    tables.spark.createDataFrame([], maintenance.REJECTS_SCHEMA).write.parquet(rejects)
     for kind, step in APPLY_ORDER:
         if kind not in present:
             continue
         applied = step(tables, batch)
-        rejects.append(applied.rejects.checkpoint())
+        applied.rejects.write.mode("append").parquet(rejects)
         tables = _cut_changed(tables, applied.tables)
-    return tables, reduce(DataFrame.unionByName, rejects).distinct()
+    return tables, tables.spark.read.schema(maintenance.REJECTS_SCHEMA).parquet(rejects).distinct()
 
 
 def stale_from(before: ShopTables, after: ShopTables, accepted: DataFrame, today: date) -> date:

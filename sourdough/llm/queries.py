@@ -105,7 +105,7 @@ def without_repeated_passages(spark: SparkSession, location: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
     """Each document's log10 probability by word frequencies and by the byte model, both trained on nine in ten."""
     work_folder(spark)
-    scores = language_model.score(table(spark, location, "documents"), ~held_out(10, 0))
+    scores = language_model.score(table(spark, location, "documents"), ~held_out(10, 0), F.col("lang"))
     return scores.select(
         "doc_id", held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import truncate_second
 from .ordering import global_position
-from .sizing import bounded_broadcast
 
 ORDER_KINDS = ("new_order", "new_preorder", "order_edit")
 MATERIAL_LINE_KINDS = ("new_purchase", "purchase_edit", "new_product", "recipe_revision")
@@ -43,7 +42,7 @@ def change_lines(changes: DataFrame, *keep: str) -> DataFrame:
 
 def resolve(lines: DataFrame, names: DataFrame, name_col: str, id_col: str, as_col: str = "resolved_id") -> DataFrame:
     """Attach the id whose name equals ``item_name`` exactly; NULL when none does."""
-    lookup = bounded_broadcast(names.select(F.col(name_col).alias("_name"), F.col(id_col).alias(as_col)))
+    lookup = names.select(F.col(name_col).alias("_name"), F.col(id_col).alias(as_col))
     return lines.join(lookup, lines["item_name"] == lookup["_name"], "left").drop("_name")
 
 

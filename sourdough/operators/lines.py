@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.labels import COMPLETED
-from .sizing import bounded_broadcast
 from .temporal import in_force
 
+# Order ids shipped to every task at most: some 30 MB.
+FEW_ORDERS = 1_000_000
+
 
 def distinct_order_lines(details: DataFrame) -> DataFrame:
     """Lines counted once, hash-partitioned by order id.
@@ -28,8 +30,13 @@ def distinct_order_lines(details: DataFrame) -> DataFrame:
 
 
 def lines_among(details: DataFrame, orders: DataFrame) -> DataFrame:
-    """The lines of ``orders`` only; few orders are applied at the scan, before any line is shuffled."""
-    return details.join(bounded_broadcast(orders.select("order_id").distinct()), "order_id", "left_semi")
+    """The lines of ``orders`` only; few orders are applied at the scan, before any line is shuffled.
+
+    Table statistics cannot tell how many orders a filter leaves, so the ids are counted first.
+    """
+    ids = orders.select("order_id").distinct()
+    few = ids.limit(FEW_ORDERS + 1).count() <= FEW_ORDERS
+    return details.join(F.broadcast(ids) if few else ids, "order_id", "left_semi")
 
 
 def distinct_purchase_lines(details: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 PySpark has no as-of join, and a range condition on a plain key makes every
 fact row test every version of its key.  ``asof_join`` turns the history into
-validity intervals, copies each interval into one bucket per calendar day it
-covers, and equi-joins facts on (key, day) with a small range residual, so each
-fact meets one or two candidate versions however long the history grows.  The
-join key includes the day, which also spreads a hot key over many tasks.
+validity intervals, copies each interval into one bucket per calendar month it
+covers, and equi-joins facts on (key, month) with a range residual, so a fact
+meets at most one month's versions however long the history grows.  The join
+key includes the month, which also spreads a hot key over tasks.
+
+Spark picks the join by size: histories of catalogue size are broadcast, larger
+ones are shuffled with skewed keys split at run time.
 """
 
 from __future__ import annotations
@@ -15,11 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .sizing import bounded_broadcast
-
 
-def _as_date(c: Column, is_date: bool) -> Column:
-    return c if is_date else F.to_date(c)
+def _month(c: Column) -> Column:
+    return F.trunc(F.to_date(c), "month")
 
 
 def validity_intervals(history: DataFrame, key: str, valid_from: str) -> DataFrame:
@@ -58,9 +59,10 @@ def asof_join(
         key,
         valid_from,
     )
-    first_day = _as_date(F.col(valid_from), hist_is_date)
-    last_day = F.coalesce(_as_date(F.col("_valid_to"), hist_is_date), first_day)
-    buckets = versions.withColumn("_bucket", F.explode(F.sequence(first_day, last_day))).select(
+    first = _month(F.col(valid_from))
+    last = F.coalesce(_month(F.col("_valid_to")), first)
+    months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
+    buckets = versions.withColumn("_bucket", F.explode(months)).select(
         F.col(key).alias("_bkey"),
         "_bucket",
         F.col(valid_from).alias("_vfrom"),
@@ -81,9 +83,9 @@ def asof_join(
     probe = F.least(probe, F.col("_last"))
 
     probed = (
-        facts.join(bounded_broadcast(bounds), key, "left")
+        facts.join(bounds, key, "left")
         .withColumn("_probe", probe)
-        .withColumn("_pbucket", _as_date(F.col("_probe"), hist_is_date or fact_is_date))
+        .withColumn("_pbucket", _month(F.col("_probe")))
         .drop("_first", "_last")
     )
     cond = [
@@ -92,7 +94,7 @@ def asof_join(
         F.col("_vfrom") <= F.col("_probe"),
         F.col("_valid_to").isNull() | (F.col("_probe") < F.col("_valid_to")),
     ]
-    joined = probed.join(bounded_broadcast(buckets), cond, how)
+    joined = probed.join(buckets, cond, how)
     renamed = [F.col(f"_v_{v}").alias(f"{prefix}{v}") for v in values]
     return joined.select(
         *[probed[c] for c in facts.columns],
@@ -117,7 +119,7 @@ def in_force(
         iv[start] <= facts[at],
         iv[end].isNull() | (facts[at] < iv[end]),
     ]
-    return facts.join(bounded_broadcast(iv), cond, how).drop("_ikey")
+    return facts.join(iv, cond, how).drop("_ikey")
 
 
 def latest_by(
@@ -134,10 +136,3 @@ def latest_by(
     return h.groupBy(key).agg(best.alias("_best")).select(
         key, F.col(f"_best.{order}").alias(order), *[F.col(f"_best.{v}").alias(v) for v in values]
     )
-
-
-def earliest_by(history: DataFrame, key: str, order: str, values: Sequence[str]) -> DataFrame:
-    best = F.min_by(F.struct(F.col(order), *[F.col(v) for v in values]), F.col(order))
-    return history.groupBy(key).agg(best.alias("_best")).select(
-        key, F.col(f"_best.{order}").alias(order), *[F.col(f"_best.{v}").alias(v) for v in values]
-    )

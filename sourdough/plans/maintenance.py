@@ -56,7 +56,7 @@ class Applied:
 
 @dataclass
 class Committed:
-    """Where a committed change batch was written, and what it reported."""
+    """Where a change batch was written, what it reported, and all tables as they stand after it."""
 
     location: str
     tables: ShopTables
@@ -89,7 +89,8 @@ def commit(
         today = as_of.date()
         stale = days.filter(F.col("day") < F.lit(today)).agg(F.coalesce(F.min("day"), F.lit(today)).alias("stale_from"))
         stale.write.parquet(f"{dest}/stale_from")
-    written = ShopTables(spark, None, {n: read_table(spark, run, n) for n in changed})
+    before = applied.source or applied.tables
+    written = before.with_tables(**{n: read_table(spark, run, n) for n in changed})
     return Committed(
         location=dest,
         tables=written,

@@ -135,14 +135,6 @@ def committed_run(spark: SparkSession, run: str) -> ShopTables:
     return ShopTables(spark, None, {n: read_table(spark, run, n) for n in names})
 
 
-def empty_like(spark: SparkSession, table: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[table])
-
-
-def literal_rows(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
-    return spark.createDataFrame(rows, ddl)
-
-
 __all__ = [
     "SchemaMismatch",
     "ShopTables",
@@ -152,6 +144,4 @@ __all__ = [
     "write_tables",
     "committed_run",
     "frame",
-    "empty_like",
-    "literal_rows",
 ]

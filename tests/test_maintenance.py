@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from sourdough.plans import maintenance, quality
+from sourdough.plans import lookups, maintenance, quality
 from sourdough.sources.schema import SCHEMAS
 
 from .golden import golden_tables
@@ -125,3 +125,16 @@ def test_audit_is_clean_on_golden_and_after_changes(spark):
     applied = maintenance.record_purchases_batch(t.with_tables(change_feed=feed))
     assert [(r.purchase_id, r.vendor_name, r.total) for r in applied.output.collect()] == [(3, "New Mill", 32)]
     assert quality.audit_constraints(spark, applied.tables).count() == 0
+
+
+def test_the_next_batch_and_report_read_what_was_written(spark):
+    # Two made-up orders, entered one batch after the other.
+    tables = golden_tables(spark)
+    known = {r.order_id for r in tables["shop_orders"].collect()}
+    for hour in (9, 10):
+        batch = changes(spark, {"kind": "new_order", "made_at": datetime(2024, 1, 6, hour), "lines": [line("bun", "2")]})
+        tables = maintenance.commit(
+            maintenance.record_orders_batch(tables, batch), ("shop_orders", "order_details"), "orders"
+        ).tables
+    new = {r.order_id for r in lookups.enrich_order_lines(spark, tables).collect()} - known
+    assert new == {max(known) + 1, max(known) + 2}

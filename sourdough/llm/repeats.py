@@ -46,9 +46,12 @@ class Windows:
     """All windows of a run of documents, in order of document id and place."""
 
     def __init__(self, doc_ids: np.ndarray, texts: list[bytes], window: int):
-        order = np.argsort(doc_ids, kind="stable")
-        self.doc_ids = doc_ids[order]
-        self.text_hashes = np.array([xxh64_intdigest(texts[i], SEED) for i in order], np.uint64)
+        hashes = np.array([xxh64_intdigest(text, SEED) for text in texts], np.uint64)
+        order = np.lexsort((hashes, doc_ids))
+        # repeated rows of one document have the same windows, so one of them stands for all
+        again = (np.diff(doc_ids[order]) == 0) & (np.diff(hashes[order]) == 0)
+        order = order[np.append(True, ~again)[: len(order)]]
+        self.doc_ids, self.text_hashes = doc_ids[order], hashes[order]
         words = []
         for i in order:
             split = texts[i].split()
@@ -70,13 +73,20 @@ class Windows:
         return np.sort(first), np.flatnonzero(later)
 
 
+def group_of(doc_ids: np.ndarray, text_hashes: np.ndarray, groups: int) -> np.ndarray:
+    """The group of each document. Copies of one text differ in their ids, so they spread over all groups."""
+    mixed = doc_ids.astype(np.uint64) * np.uint64(BASE) ^ text_hashes
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(BASE)
+    return ((mixed >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
+
+
 def packed_starts(doc_ids, text_hashes, owner: np.ndarray, places: np.ndarray, groups: int) -> Iterator[tuple[int, bytes]]:
     """Window starts by group of documents: the documents, the number of starts of each, and the starts.
 
     ``owner`` is sorted. A row for each group, not for each document, keeps the number of rows small.
     """
     owners, first, counts = np.unique(owner, return_index=True, return_counts=True)
-    group = (text_hashes[owners] % np.uint64(groups)).astype(np.int64)
+    group = group_of(doc_ids[owners], text_hashes[owners], groups)
     for number in np.unique(group):
         own = np.flatnonzero(group == number)
         at = np.repeat(first[own] - np.cumsum(counts[own]) + counts[own], counts[own]) + np.arange(counts[own].sum())

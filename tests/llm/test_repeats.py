@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from sourdough.llm import repeats
 from sourdough.llm.repeats import without_repeats
 
@@ -54,3 +56,15 @@ def test_repeated_rows_and_null_ids(spark):
     found = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in without_repeats(frame).collect())
     assert found == [(0, 0, 0), (0, 30, 30), (5, 30, 0), (5, 30, 0)]
     assert without_repeats(frame.limit(0)).collect() == []
+
+
+def test_copies_of_one_text_spread_over_all_groups():
+    ids, one = np.arange(0, 8000, 8), np.full(1000, 7, np.uint64)
+    packed = dict(repeats.packed_starts(ids, one, np.arange(1000), np.zeros(1000, np.int64), 8))
+    sizes = [len(repeats.unpacked_starts(starts)[0]) for starts in packed.values()]
+    assert len(sizes) == 8 and sum(sizes) == 1000 and max(sizes) < 200
+
+
+def test_repeated_rows_of_one_document_are_read_once():
+    found = repeats.Windows(np.array([9, 9, 9, 2]), [b"a b c", b"a b c", b"d e f", b"a b c"], 2)
+    assert found.doc_ids.tolist() == [2, 9, 9] and len(found.hashes) == 6

@@ -26,11 +26,19 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, location: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    work_folder(spark)
-    groups = simhash.near_duplicates(docs)
-    heads = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("head")).distinct()
-    return docs.join(heads, docs.doc_id == heads["head"], "left_semi")
+    """One row of each near-duplicate group: that with the smallest id, where a null id comes last.
+
+    Ids may be null or repeated, so each row gets a key of its own. The keyed rows are written first, because a task that
+    runs again could number them differently.
+    """
+    folder = fresh_folder(spark, "corpus-keyed")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
+    keyed = spark.read.parquet(folder)
+    groups = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
+    heads = members.groupBy("component_id").agg(F.min(rank).alias("head")).select("head.row_key")
+    return keyed.join(heads, "row_key", "left_semi").drop("row_key")
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -26,6 +26,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset(["article", "main"])
+ARTICLE_END = re.compile("</article", re.IGNORECASE)
 #: Elements and names of page parts that are not the article.
 CLUTTER = frozenset("nav header footer aside form head button select textarea dialog menu noscript template iframe svg title label fieldset".split())
 CLUTTER_NAMES = re.compile(
@@ -49,9 +50,22 @@ class Block:
         return " ".join(unescape("".join(self.parts)).split())
 
 
-def blocks_of(html: str) -> list[Block]:
-    """The page's text blocks in order, without empty ones."""
-    blocks, open_parts, links = [Block(0, False)], [("", 0)], 0
+@dataclass
+class Wrapped:
+    """An article or main element: where it starts, and where the parts around it start that are clutter only by name."""
+
+    start: int
+    wrappers: frozenset[int]
+
+
+def blocks_of(html: str, frames: frozenset[int] = frozenset(), articles: dict[str, Wrapped] | None = None) -> list[Block]:
+    """The page's text blocks in order, without empty ones.
+
+    The names of the parts that start at ``frames`` don't count. ``articles`` receives the first article and main element
+    outside of clutter elements.
+    """
+    # of each open part: name, place, start if it is clutter only by its name, and whether a clutter element holds it
+    blocks, open_parts, links = [Block(0, False)], [("", 0, -1, False)], 0
     at = 0
 
     def add(text: str) -> None:
@@ -81,7 +95,13 @@ def blocks_of(html: str) -> list[Block]:
             if name == "body":
                 del open_parts[1:]
             if name != "p" and name not in HEADINGS:  # these are often left open and hold no parts of their own
-                open_parts.append((name, place_of(name, tag["rest"], open_parts[-1][1])))
+                around = open_parts[-1][1]
+                place = place_of(name, "" if tag.start() in frames else tag["rest"], around)
+                named = place < 0 and place_of(name, tag["rest"], 1) < 0 <= place_of(name, "", 1)
+                enclosed = open_parts[-1][3] or place_of(name, "", 1) < 0
+                open_parts.append((name, place, tag.start() if named else -1, enclosed))
+                if articles is not None and name in ARTICLE and name not in articles and not enclosed:
+                    articles[name] = Wrapped(tag.start(), frozenset(part[2] for part in open_parts if part[2] >= 0))
         blocks.append(Block(open_parts[-1][1], name in HEADINGS and not tag["end"]))
         if name == "p" and not tag["end"] and open_parts[-1][1] >= 0 and place_of(name, tag["rest"], 0) < 0:
             blocks[-1].place = -1
@@ -89,6 +109,30 @@ def blocks_of(html: str) -> list[Block]:
     return [block for block in blocks if block.text()]
 
 
+def count_words(blocks: list[Block]) -> int:
+    return sum(len(block.text().split()) for block in blocks)
+
+
+def page_blocks(html: str) -> list[Block]:
+    """The page's text blocks, where a part that frames the main text isn't clutter by its name.
+
+    Layout wrappers have names such as "has-sidebar". What holds the main element is a frame. What holds the page's first
+    article is one if that article has more words than all that is outside of clutter; else it holds comments or teasers.
+    """
+    articles: dict[str, Wrapped] = {}
+    blocks = blocks_of(html, articles=articles)
+    frames = articles["main"].wrappers if "main" in articles else frozenset()
+    if frames:
+        blocks = blocks_of(html, frames)
+    first = articles.get("article")
+    if first and first.wrappers - frames:
+        end = ARTICLE_END.search(html, first.start)
+        article = blocks_of(html[first.start : end.start() if end else len(html)])
+        if count_words(article) > count_words([block for block in blocks if block.place >= 0]):
+            blocks = blocks_of(html, frames | first.wrappers)
+    return blocks
+
+
 def place_of(name: str, attributes: str, around: int) -> int:
     if name in ("html", "body"):
         return around
@@ -189,7 +233,7 @@ def with_neighbours(rows: np.ndarray) -> np.ndarray:
 
 def main_text(html: str, tree: Node) -> str:
     """The texts of the blocks that the tree takes for the article, joined by one space."""
-    blocks = blocks_of(html)
+    blocks = page_blocks(html)
     if not blocks:
         return ""
     texts = [block.text() for block in blocks]

@@ -21,6 +21,15 @@ PAGES = {
         '<div class="cookie-notice"><p>We use cookies to make this site better for you and for all of us.</p></div>',
         f"Rye {LONG} Yes. {LONG}",
     ),
+    "article in a layout wrapper": (
+        HEAD + f'<nav>Menu</nav><div class="container has-sidebar"><div id="search-layout"><article class="post comments-open"><h1>Rye</h1><p>{LONG}</p></article></div>'
+        '<div class="sidebar"><p>Newest posts of this week</p></div><section id="comments"><article><p>Reader says hello.</p></article></section></div>',
+        f"Rye {LONG}",
+    ),
+    "main with a clutter name": (f'<div class="no-sidebar"><main class="search-layout"><p>{LONG}</p><div class="ad">Buy now.</div></main></div>', LONG),
+    "wrapper inside main": (f'<main><p>Our blog</p><div class="has-sidebar"><article><p>{LONG}</p></article></div></main>', f"Our blog {LONG}"),
+    "comments are the only articles": (f'<div><p>{LONG}</p><p>{LONG}</p></div><div class="comments"><article><p>Reader says hello.</p></article></div>', f"{LONG} {LONG}"),
+    "article in a menu": (f'<div><p>{LONG}</p></div><nav class="menu"><article><p>{LONG} {LONG}</p></article></nav>', LONG),
     "cut off": ("<article><p>Whole text, then a cut tag.</p><p><a hre", "Whole text, then a cut tag."),
     "quotes": ("<main><p title='a > b' x=\"1\" y\">1 < 2 &lt; 3</p><!-- <p>no --></main>", "1 < 2 < 3"),
     "plain": ("", ""),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sourdough.llm import (
     decontamination,
+    hard_negatives,
     html_text,
     language_model,
     line_dedup,
@@ -22,11 +23,14 @@ from sourdough.llm import (
     quality_rules,
     repeats,
     simhash,
+    token_alignment,
 )
 from sourdough.session import work_folder
 
 #: File of the tokenizer that packing uses, in the folder named by TOKENIZER_DIR.
 TOKENIZER = "word_bpe_49k.json"
+#: Files of the two tokenizers that are aligned, in the same folder.
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 #: Numeric columns of ``documents`` that the quality model may use.
 METADATA = ("n_chars",)
 #: Documents that score lower are rejected.
@@ -142,3 +146,22 @@ def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
     counts = [(F.size(found_kinds) - F.size(F.array_remove(found_kinds, kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
     fixed = F.filter("spans", lambda s: s["kind"].isin(*kinds))
     return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """How two tokenizers' tokens overlap in each document, and a digest of the groups in which their ends meet."""
+    work_folder(spark)
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_TOKENIZERS]
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    aligned = token_alignment.align(table(spark, location, "documents"), *paths, stored=digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def mined_negatives(spark: SparkSession, location: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. One label in seven is shifted first, as wrong labels are what mining meets."""
+    work_folder(spark)
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(table(spark, location, "embeddings").withColumn("label", shifted), F.col("vec_id") % 100 == 0)

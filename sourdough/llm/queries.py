@@ -17,6 +17,7 @@ from sourdough.llm import (
     html_text,
     language_model,
     line_dedup,
+    minhash,
     packing,
     personal_data,
     quality_model,
@@ -165,3 +166,9 @@ def mined_negatives(spark: SparkSession, location: str) -> DataFrame:
     work_folder(spark)
     shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.mine(table(spark, location, "embeddings").withColumn("label", shifted), F.col("vec_id") % 100 == 0)
+
+
+def similar_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of documents whose shingle sets overlap in at least 80 %, each named by its smallest id."""
+    work_folder(spark)
+    return minhash.near_duplicates(table(spark, location, "documents"))

@@ -19,6 +19,7 @@ def location():
 @pytest.mark.parametrize("job", [
     queries.benchmark_overlap, queries.quality_verdicts, queries.without_boilerplate, queries.near_duplicate_groups, queries.quality_scores,
     queries.without_repeated_passages, queries.language_model_scores, queries.personal_data_spans,
+    queries.aligned_tokens, queries.similar_documents,
 ])
 def test_every_document_has_a_row(spark, location, job):
     ids = sorted(r.doc_id for r in queries.table(spark, location, "documents").select("doc_id").collect())

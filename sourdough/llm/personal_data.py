@@ -11,7 +11,7 @@ LOCAL = "A-Za-z0-9._%+-"
 #: Kinds of data in output order, with their patterns. A match starts where its run of characters starts or where the
 #: match before it ended, so that long runs are read once.
 PATTERNS = {
-    "email": rf"(?:(?<![{LOCAL}])|\G)[{LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": rf"(?:(?<![{LOCAL}])|\G)[{LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": rf"[0-9{JOINT}]{{2,}}",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",

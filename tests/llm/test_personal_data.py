@@ -36,7 +36,7 @@ def sample() -> list[str | None]:
         "4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111112", "4111  1111", "12--34", "5", "+1 (555) 010-9999", "+49.30.123456", "+12", "\U0001f35e", "café", "\n", "=",
     ]
     rows = ["".join(rng.choice(parts) + rng.choice(["", " ", " ", "-"]) for _ in range(rng.randrange(14))) for _ in range(400)]
-    return [*rows, None, "", "1 2 " * 30_000, "a" * 100_000 + "@b.c", "no data"]
+    return [*rows, None, "", "1 2 " * 30_000, "a" * 100_000 + "@b.c", "a@b" + ".c" * 200_000, "no data"]
 
 
 def test_fixed_patterns_match_plain_python(spark):

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .text import strip_space
+
 # Order status labels as stored, and the English names reports use for them.
 PREPARING = "準備中"
 COMPLETED = "已完成"
@@ -50,7 +52,7 @@ def weekday_numbers(text: Column) -> Column:
     """
     days = F.array(*[F.lit(d) for d in WEEKDAYS])
     parts = F.split(text, ",")
-    numbers = F.transform(parts, lambda p: F.array_position(days, F.trim(p)).cast("int") - 1)
+    numbers = F.transform(parts, lambda p: F.array_position(days, strip_space(p)).cast("int") - 1)
     kept = F.filter(numbers, lambda n: n >= 0)
     return F.when(text.isNull(), F.lit(None)).otherwise(F.array_sort(F.array_distinct(kept)))
 

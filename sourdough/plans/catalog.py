@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.labels import PLACEHOLDER_VENDOR_ID, PLACEHOLDER_VENDOR_NAME, SEED_UNITS, status_name
+from ..functions.labels import PLACEHOLDER_VENDOR_ID, PLACEHOLDER_VENDOR_NAME, SEED_UNITS, status_name, weekday_numbers
 from ..operators.lines import distinct_order_lines, lines_among
 from ..session import fresh_folder
 from ..sources.schema import SCHEMAS, SHOP_TABLES
@@ -19,10 +19,18 @@ def load_tables(spark: SparkSession, location: str) -> ShopTables:
     return ShopTables(spark, None, {name: read_table(spark, location, name) for name in SCHEMAS})
 
 
-def load_shop_tables(spark: SparkSession, source) -> DataFrame:
-    """Orders as typed on load with status labels mapped; every table is schema-checked."""
+def typed_tables(spark: SparkSession, source) -> ShopTables:
+    """Every table, schema-checked, with order statuses by name and vendors' opening days as weekday numbers."""
     tables = load_tables(spark, source) if isinstance(source, str) else tables_from(spark, source)
-    return tables["shop_orders"].withColumn("order_status", status_name(F.col("order_status")))
+    return tables.with_tables(
+        shop_orders=tables["shop_orders"].withColumn("order_status", status_name(F.col("order_status"))),
+        purveyors=tables["purveyors"].withColumn("open_days", weekday_numbers(F.col("open_days"))),
+    )
+
+
+def load_shop_tables(spark: SparkSession, source) -> DataFrame:
+    """Orders as typed on load; all other tables are loaded and checked with them."""
+    return typed_tables(spark, source)["shop_orders"]
 
 
 def seed_units(spark: SparkSession) -> DataFrame:

@@ -196,7 +196,7 @@ FROM purveyors
 
 _DAYS = """CASE WHEN open_days IS NULL THEN NULL ELSE
   list_sort(list_distinct(list_filter(list_transform(string_split(open_days, ','),
-    lambda d: CAST(list_position(['星期一','星期二','星期三','星期四','星期五','星期六','星期日'], trim(d)) - 1 AS INTEGER)),
+    lambda d: CAST(list_position(['星期一','星期二','星期三','星期四','星期五','星期六','星期日'], regexp_replace(d, '^\\s+|\\s+$', '', 'g')) - 1 AS INTEGER)),
     lambda n: n >= 0))) END"""
 
 FORMAT_OPEN_DAYS_SQL = f"""
@@ -214,19 +214,6 @@ WITH v AS (SELECT vendor_id, {_DAYS} AS open_days FROM purveyors)
 SELECT vendor_id, CASE WHEN len(open_days) > 0 THEN list_contains(open_days, 5) END AS is_open FROM v
 """
 
-PRESENT_REPORT_SQL = """
-SELECT CAST(p.product_id AS VARCHAR) AS product_id,
-       COALESCE(NULLIF(p.product_name, ''), 'N/A') AS product_name,
-       COALESCE(NULLIF(u.uom_name, ''), 'N/A') AS uom_name, CAST(pp.price AS VARCHAR) AS price,
-       COALESCE(CAST(CAST(pc.cost_per_unit AS DECIMAL(12,2)) AS VARCHAR), 'N/A') AS cost_per_product
-FROM products p LEFT JOIN uom u ON u.uom_id = p.uom_id
-JOIN product_prices pp ON pp.product_id = p.product_id
- AND pp.effective_timestamp = (SELECT max(effective_timestamp) FROM product_prices x WHERE x.product_id = p.product_id)
-LEFT JOIN product_costs pc ON pc.product_id = p.product_id
- AND pc.cost_date = (SELECT max(cost_date) FROM product_costs x
-                     WHERE x.product_id = p.product_id AND x.cost_date <= DATE '2025-12-20')
-"""
-
 PARSE_BUSINESS_TIMES_SQL = """
 WITH c AS (SELECT DISTINCT ON (change_id) * FROM change_feed
            WHERE kind IN ('new_preorder', 'new_purchase', 'order_edit')),

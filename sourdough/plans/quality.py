@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.labels import STORED_STATUSES, WEEKDAYS
-from ..functions.text import blank, parse_clock, parse_day
+from ..functions.text import blank, parse_clock, parse_day, strip_space
 from ..operators.changes import (
     ORDER_KINDS,
     change_lines,
@@ -29,6 +29,7 @@ from ..operators.ordering import global_position
 from ..operators.prices import TIME_TAKEN, price_outcomes
 from ..operators.recipes import NOT_AFTER_OPEN_ROWS, run_revisions
 from ..operators.temporal import asof_join
+from ..session import fresh_folder
 from ..sources.schema import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, TEXT_LIMITS
 from ..sources.tables import tables_from
 from . import params
@@ -291,10 +292,15 @@ def change_failures(tables) -> DataFrame:
 
 
 def validate_change_feed(spark: SparkSession, source) -> DataFrame:
-    """Every distinct change with whether it passes all rules of its kind."""
+    """Every distinct change with whether it passes all rules of its kind.
+
+    The rejected changes are written with their rules to a fresh ``quarantine`` folder.
+    """
     t = tables_from(spark, source)
+    folder = fresh_folder(spark, "quarantine")
+    change_failures(t).write.parquet(folder)
     feed = distinct_changes(t["change_feed"]).select("change_id", "kind")
-    failed = change_failures(t).select("change_id").distinct().withColumn("_failed", F.lit(True))
+    failed = spark.read.parquet(folder).select("change_id").distinct().withColumn("_failed", F.lit(True))
     return feed.join(failed, "change_id", "left").select(
         "change_id", "kind", F.col("_failed").isNull().alias("accepted")
     )
@@ -501,8 +507,8 @@ def audit_constraints(spark: SparkSession, source) -> DataFrame:
         F.col("order_status").isNotNull() & ~F.col("order_status").isin(list(STORED_STATUSES))
     )
     add(bad_status, "shop_orders", _key_text(["order_id"]), "enum")
-    labels = F.filter(F.split(F.col("open_days"), ","), lambda x: F.trim(x) != F.lit(""))
-    bad_day = F.exists(labels, lambda x: ~F.trim(x).isin(list(WEEKDAYS)))
+    labels = F.filter(F.split(F.col("open_days"), ","), lambda x: strip_space(x) != F.lit(""))
+    bad_day = F.exists(labels, lambda x: ~strip_space(x).isin(list(WEEKDAYS)))
     add(t["purveyors"].filter(F.col("open_days").isNotNull() & bad_day), "purveyors", _key_text(["vendor_id"]), "set")
     for table, limits in TEXT_LIMITS.items():
         too_long = F.lit(False)
@@ -705,7 +711,7 @@ def _audit_sql() -> str:
     days = ", ".join(f"'{d}'" for d in WEEKDAYS)
     parts.append(
         "SELECT 'purveyors', CAST(vendor_id AS VARCHAR), 'set' FROM purveyors WHERE open_days IS NOT NULL AND "
-        f"len(list_filter(string_split(open_days, ','), lambda x: trim(x) <> '' AND trim(x) NOT IN ({days}))) > 0"
+        f"len(list_filter(string_split(open_days, ','), lambda x: {_TRIMMED.format('x')} <> '' AND {_TRIMMED.format('x')} NOT IN ({days}))) > 0"
     )
     for table, limits in TEXT_LIMITS.items():
         cond = " OR ".join(f"length({c}) > {n}" for c, n in limits.items())

@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from sourdough.plans import display, lookups, reports
+from sourdough.plans import catalog, display, lookups, reports
 from sourdough.sources.tables import frame
 
 from .golden import AS_OF, golden_tables
@@ -110,9 +110,34 @@ def test_phones_and_open_days(spark):
     assert is_open == {1: None, 2: True, 3: None}
 
 
-def test_present_report_shows_unknown_cost(spark):
-    shown = {r.product_name: r.cost_per_product for r in display.present_report(spark, golden_tables(spark), AS_OF).collect()}
-    assert shown == {"bun": "23.47", "cake": "N/A"}
+def test_opening_days_after_tabs_and_full_width_blanks(spark):
+    vendor = (7, "Made-up Mill", None, None, None, None, None, None, "星期三,\t星期一 , 星期日,Montag,", None)
+    t = golden_tables(spark).with_tables(purveyors=frame(spark, [vendor], "purveyors"))
+    assert display.format_open_days(spark, t).first()[1:] == ([0, 2, 6], "星期一、三、日")
+    assert display.vendors_open_on(spark, t, date(2024, 1, 1)).first().is_open
+    assert reports.vendor_directory(spark, t).first().open_days == [0, 2, 6]
+    assert catalog.typed_tables(spark, t)["purveyors"].first().open_days == [0, 2, 6]
+
+
+def test_present_report_shows_every_field(spark):
+    t = golden_tables(spark)
+    late = frame(spark, [(3, "", 9), (4, "roll", 4)], "products")
+    prices = frame(spark, [(3, 15, datetime(2024, 3, 1))], "product_prices")
+    t = t.with_tables(products=t["products"].union(late), product_prices=t["product_prices"].union(prices))
+    shown = sorted(tuple(r) for r in display.present_report(spark, t, AS_OF).collect())
+    assert shown == [("1", "bun", "個", "35", "23.47"), ("2", "cake", "個", "200", "N/A"), ("3", "N/A", "N/A", "15", "N/A")]
+    overview = sorted(tuple(r) for r in reports.product_overview(spark, t, AS_OF).collect())
+    assert overview == [(1, "bun", "個", 35, D("23.47")), (2, "cake", "個", 200, None), (3, "", None, 15, None)]
+
+
+def test_recipe_breakdown_shows_every_field(spark):
+    rows = sorted(tuple(r) for r in reports.recipe_breakdown(spark, golden_tables(spark), AS_OF).collect())
+    assert rows == [
+        (1, "bun", "個", "flour", D("0.17"), D("120.00"), D("20.14"), 35),
+        (1, "bun", "個", "sugar", D("0.33"), D("10.00"), D("3.33"), 35),
+        (2, "cake", "個", "flour", D("0.17"), D("200.00"), D("33.56"), 200),
+        (2, "cake", "個", "vanilla", None, D("5.00"), None, 200),
+    ]
 
 
 def test_vendor_directory_drops_placeholder(spark):

@@ -59,9 +59,8 @@ def made_second(col: str = "made_at") -> Column:
     return truncate_second(F.col(col))
 
 
-def next_ids(df: DataFrame, existing: DataFrame, id_col: str, new_col: str, order: Sequence[Column]) -> DataFrame:
-    """Give each row a new id above every id in ``existing[id_col]``, following ``order``."""
-    top = existing.agg(F.max(id_col)).first()[0] or 0
+def next_ids(df: DataFrame, top: int, new_col: str, order: Sequence[Column]) -> DataFrame:
+    """Give each row a new id above ``top``, following ``order``."""
     numbered = global_position(df, order, "_n")
     return numbered.withColumn(new_col, (F.lit(top) + F.col("_n")).cast("bigint")).drop("_n")
 

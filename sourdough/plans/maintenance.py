@@ -52,6 +52,7 @@ class Applied:
     output: DataFrame
     rejects: DataFrame
     source: ShopTables | None = None
+    lines: DataFrame | None = None
 
 
 @dataclass
@@ -144,7 +145,7 @@ def _order_documents(tables, changes: DataFrame, kind: str, extra_failures: Data
     totals = quotes.groupBy("change_id").agg(F.first("quote_total").alias("quote_total"))
     preorder = kind == "new_preorder"
     due = at_clock(parse_day(F.col("due_date")), parse_clock(F.col("due_time"))).cast("timestamp_ntz")
-    headers = next_ids(ok.drop("order_id"), tables["shop_orders"], "order_id", "order_id", _doc_order()).join(
+    headers = next_ids(ok.drop("order_id"), tables.highest_id("shop_orders"), "order_id", _doc_order()).join(
         totals, "change_id", "left"
     )
     report = headers.select(
@@ -166,7 +167,7 @@ def _order_documents(tables, changes: DataFrame, kind: str, extra_failures: Data
         shop_orders=tables["shop_orders"].unionByName(report.select(*SCHEMAS["shop_orders"].fieldNames())),
         order_details=tables["order_details"].unionByName(lines),
     )
-    return Applied(new, report, _rejects(failures, kind))
+    return Applied(new, report, _rejects(failures, kind), lines=lines)
 
 
 def record_orders_batch(tables, batch: DataFrame | None = None) -> Applied:
@@ -191,14 +192,14 @@ def record_preorders(spark: SparkSession, source) -> DataFrame:
 # Names, purchases and products
 
 
-def _new_names(candidates: DataFrame, stored: DataFrame, name_col: str, id_col: str, kind: str) -> DataFrame:
+def _new_names(tables: ShopTables, candidates: DataFrame, table: str, name_col: str, kind: str) -> DataFrame:
     fresh = (
         candidates.filter(~blank(F.col("name")))
         .select("name")
         .distinct()
-        .join(stored.select(F.col(name_col).alias("name")), "name", "left_anti")
+        .join(tables[table].select(F.col(name_col).alias("name")), "name", "left_anti")
     )
-    return next_ids(fresh, stored, id_col, "id", [F.col("name")]).select(F.lit(kind).alias("kind"), "name", "id")
+    return next_ids(fresh, tables.highest_id(table), "id", [F.col("name")]).select(F.lit(kind).alias("kind"), "name", "id")
 
 
 def _purchase_candidates(tables, batch: DataFrame | None):
@@ -227,9 +228,9 @@ def name_registrations(
         .unionByName(change_lines(products).select(F.col("item_name").alias("name")))
     )
     return (
-        _new_names(vendor_names, tables["purveyors"], "vendor_name", "vendor_id", "vendor")
-        .unionByName(_new_names(unit_names, tables["uom"], "uom_name", "uom_id", "uom"))
-        .unionByName(_new_names(material_names, tables["materials"], "material_name", "material_id", "material"))
+        _new_names(tables, vendor_names, "purveyors", "vendor_name", "vendor")
+        .unionByName(_new_names(tables, unit_names, "uom", "uom_name", "uom"))
+        .unionByName(_new_names(tables, material_names, "materials", "material_name", "material"))
     )
 
 
@@ -267,7 +268,7 @@ def record_purchases_batch(tables, batch: DataFrame | None = None) -> Applied:
     names = name_registrations(tables, batch, ("new_purchase",))
     named = _with_registered(tables, names)
     vendor_ids = named["purveyors"].select(F.col("vendor_name").alias("_vn"), "vendor_id")
-    headers = next_ids(ok.drop("vendor_id", "purchase_id"), tables["purchases"], "purchase_id", "purchase_id", _doc_order()).join(
+    headers = next_ids(ok.drop("vendor_id", "purchase_id"), tables.highest_id("purchases"), "purchase_id", _doc_order()).join(
         vendor_ids, F.col("vendor_name") == F.col("_vn"), "inner"
     )
     lines = resolve(change_lines(headers, "purchase_id"), named["materials"], "material_name", "material_id")
@@ -302,7 +303,7 @@ def register_products_batch(tables, batch: DataFrame | None = None) -> Applied:
     unit = F.coalesce(F.col("uom_name"), F.lit(DEFAULT_PRODUCT_UNIT))
     units = named["uom"].select(F.col("uom_name").alias("_un"), "uom_id")
     products = (
-        next_ids(ok.drop("product_id"), tables["products"], "product_id", "product_id", _doc_order())
+        next_ids(ok.drop("product_id"), tables.highest_id("products"), "product_id", _doc_order())
         .withColumn("_unit", unit)
         .join(units, F.col("_unit") == F.col("_un"), "left")
     )
@@ -347,7 +348,7 @@ def upsert_vendors_batch(tables, batch: DataFrame | None = None) -> Applied:
     failures = quality.vendor_failures(changes, tables["purveyors"])
     ok = _accepted(changes, failures)
     fields = [F.col(f"vendor.{f}").alias(f) for f in VENDOR_FIELDS]
-    inserts = next_ids(ok.filter(F.col("vendor_id").isNull()).drop("vendor_id"), tables["purveyors"], "vendor_id", "vendor_id", _doc_order())
+    inserts = next_ids(ok.filter(F.col("vendor_id").isNull()).drop("vendor_id"), tables.highest_id("purveyors"), "vendor_id", _doc_order())
     updates = latest_change(ok.filter(F.col("vendor_id").isNotNull()), "vendor_id").drop("vendor_name").join(
         tables["purveyors"].select("vendor_id", "vendor_name"), "vendor_id", "inner"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
 
@@ -15,8 +16,9 @@ from ..operators.changes import distinct_changes
 from ..operators.lines import distinct_order_lines
 from ..operators.temporal import latest_by
 from ..session import fresh_folder, work_folder
+from ..sources.monthly import PURCHASES, STORED_BY_MONTH, Edits, MonthlyStore
 from ..sources.schema import SCHEMAS
-from ..sources.tables import ShopTables, committed_run, tables_from, write_tables
+from ..sources.tables import ShopTables, read_table, tables_from, write_tables
 from . import maintenance, params
 from .costing import product_cost_rows, recipe_costs, replay_ledger, upsert_cost_rows_of
 
@@ -41,31 +43,96 @@ APPLY_ORDER: tuple[tuple[str, Callable], ...] = (
 )
 
 STORED = tuple(t for t in SCHEMAS if t != "change_feed")
+VERSION_SCHEMA = "table_name string, store string, highest_id bigint"
 
 
-def _cut_changed(before: ShopTables, after: ShopTables) -> ShopTables:
-    """Checkpoint the tables a step changed, so later steps start from data, not plans.
+#: Tables whose rows carry an id of their own, which is never given out twice.
+NUMBERED = ("shop_orders", "purchases", "products", "materials", "purveyors", "uom")
+#: Tables that a version keeps by month; the others are written whole.
+BY_MONTH = tuple(name for documents in STORED_BY_MONTH for name in documents.tables)
+#: Steps that look for references in all stored documents, not only in those that the batch names.
+NEED_ALL_DOCUMENTS = ("purchase_delete", "product_delete", "vendor_delete")
 
-    Without the cut, every step would re-run the whole chain of earlier steps
-    each time it evaluates a table.
-    """
-    changed = {name: frame.checkpoint() for name, frame in after.changed_since(before).items()}
-    return after.with_tables(**changed)
+
+@dataclass
+class Outcome:
+    """All tables after a batch, the documents it touched, and the rejected changes with their rules."""
+
+    tables: ShopTables
+    edits: list[Edits]
+    rejects: DataFrame
 
 
-def apply_changes(tables: ShopTables, batch: DataFrame) -> tuple[ShopTables, DataFrame]:
-    """The tables after every kind of change in ``batch``, and the rejected changes with their rules."""
+def apply_changes(tables: ShopTables, batch: DataFrame) -> Outcome:
+    """Apply every kind of change in ``batch``.
+
+    The steps work on the stored documents that the batch names and on new ones, so what they compute and cut off their
+    plans with checkpoints grows with the batch. All other documents are joined in lazily at the end.
+    """
     work_folder(tables.spark)
+    tables = tables.with_tables(**{name: tables[name] for name in STORED}).with_highest(NUMBERED)
     present = {r.kind for r in batch.select("kind").distinct().collect()}
     rejects = fresh_folder(tables.spark, "rejects")
     tables.spark.createDataFrame([], maintenance.REJECTS_SCHEMA).write.parquet(rejects)
+
+    named = {d: batch.select(d.key).filter(F.col(d.key).isNotNull()).distinct().checkpoint() for d in STORED_BY_MONTH}
+    rest = {name: tables[name].join(ids, d.key, "left_anti") for d, ids in named.items() for name in d.tables}
+    touched = tables.with_tables(
+        **{name: tables[name].join(ids, d.key, "left_semi").checkpoint() for d, ids in named.items() for name in d.tables}
+    )
+
+    def whole(part: ShopTables) -> ShopTables:
+        return part.with_tables(**{name: rest[name].unionByName(part[name]) for name in BY_MONTH})
+
     for kind, step in APPLY_ORDER:
         if kind not in present:
             continue
-        applied = step(tables, batch)
+        given = whole(touched) if kind in NEED_ALL_DOCUMENTS else touched
+        applied = step(given, batch)
         applied.rejects.write.mode("append").parquet(rejects)
-        tables = _cut_changed(tables, applied.tables)
-    return tables, tables.spark.read.schema(maintenance.REJECTS_SCHEMA).parquet(rejects).distinct()
+        changed = applied.tables.changed_since(given)
+        if kind == "purchase_delete":  # the report names the deleted purchases, all of them among the touched ones
+            gone = applied.output.select("purchase_id").checkpoint()
+            changed |= {name: touched[name].join(gone, "purchase_id", "left_anti") for name in PURCHASES.tables}
+        touched = touched.with_tables(**{name: frame.checkpoint() for name, frame in changed.items()}).with_highest(
+            name for name in changed if name in NUMBERED
+        )
+    edits = [Edits(d, *(touched[name] for name in d.tables), ids) for d, ids in named.items()]
+    rejected = tables.spark.read.schema(maintenance.REJECTS_SCHEMA).parquet(rejects).distinct()
+    return Outcome(whole(touched), edits, rejected)
+
+
+@dataclass
+class Version:
+    """A complete set of tables as written: documents by month, the other tables whole."""
+
+    tables: ShopTables
+    store: MonthlyStore | None = None
+
+
+def write_version(before: Version, after: ShopTables, edits: list[Edits], folder: str) -> str:
+    """Write the tables after a batch and return the version's place, which ``open_version`` reads.
+
+    Of orders and purchases only the months that the batch touches are written, once a version keeps them by month.
+    """
+    store = before.store
+    if store is None:
+        store = MonthlyStore.create(after.spark, f"{folder}/by-month", after)
+    else:
+        for edit in edits:
+            store = store.updated(edit)
+    run, _ = write_tables(after, [name for name in STORED if name not in BY_MONTH], folder)
+    store.save(f"{run}/months")
+    highest = [(name, store.folder, top) for name, top in after.highest.items()]
+    after.spark.createDataFrame(highest, VERSION_SCHEMA).coalesce(1).write.parquet(f"{run}/version")
+    return run
+
+
+def open_version(spark: SparkSession, run: str) -> Version:
+    rows = spark.read.schema(VERSION_SCHEMA).parquet(f"{run}/version").collect()
+    store = MonthlyStore.open(spark, rows[0].store, f"{run}/months")
+    frames = {name: store.read(name) if name in BY_MONTH else read_table(spark, run, name) for name in STORED}
+    return Version(ShopTables(spark, None, frames, {r.table_name: r.highest_id for r in rows}), store)
 
 
 def stale_from(before: ShopTables, after: ShopTables, accepted: DataFrame, today: date) -> date:
@@ -104,12 +171,12 @@ def nightly_update(spark: SparkSession, source, as_of: datetime = params.AS_OF)
     before = tables_from(spark, source)
     today = as_of.date()
     batch = distinct_changes(before["change_feed"])
-    after, rejects = apply_changes(before, batch)
-    start = stale_from(before, after, batch.join(rejects, "change_id", "left_anti"), today)
+    done = apply_changes(before, batch)
+    start = stale_from(before, done.tables, batch.join(done.rejects, "change_id", "left_anti"), today)
     folder = fresh_folder(spark, "nightly")
-    rejects.write.parquet(f"{folder}/rejects")
-    run, _ = write_tables(recosted(after, start, today, as_of), list(STORED), folder)
-    return product_report(committed_run(spark, run), before["products"], start)
+    done.rejects.write.parquet(f"{folder}/rejects")
+    run = write_version(Version(before), recosted(done.tables, start, today, as_of), done.edits, folder)
+    return product_report(open_version(spark, run).tables, before["products"], start)
 
 
 def product_report(tables: ShopTables, known: DataFrame, start: date) -> DataFrame:

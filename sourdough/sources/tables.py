@@ -8,12 +8,13 @@ tables it uses, and Catalyst prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .schema import SCHEMAS
+from .schema import PRIMARY_KEYS, SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -54,6 +55,9 @@ class ShopTables(Mapping[str, DataFrame]):
 
     ``with_tables`` returns a copy where some tables are replaced, which is how
     maintenance jobs hand changed tables to the next step without writing.
+
+    ``highest`` holds the highest id that each table has ever given out, where that is known, so that the id of a deleted
+    row is not used again.
     """
 
     def __init__(
@@ -61,10 +65,12 @@ class ShopTables(Mapping[str, DataFrame]):
         spark: SparkSession,
         location: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
+        highest: Mapping[str, int] | None = None,
     ) -> None:
         self.spark = spark
         self.location = location
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self.highest = dict(highest or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -89,7 +95,17 @@ class ShopTables(Mapping[str, DataFrame]):
     def with_tables(self, **frames: DataFrame) -> ShopTables:
         merged = dict(self._frames)
         merged.update(frames)
-        return ShopTables(self.spark, self.location, merged)
+        return ShopTables(self.spark, self.location, merged, self.highest)
+
+    def highest_id(self, name: str) -> int:
+        """The highest id that ``name`` holds or is known to have held."""
+        held = self[name].agg(F.max(PRIMARY_KEYS[name][0])).first()[0]
+        return max(held or 0, self.highest.get(name, 0))
+
+    def with_highest(self, names: Iterable[str]) -> ShopTables:
+        """The same tables, with the highest ids of ``names`` noted."""
+        noted = {name: self.highest_id(name) for name in names}
+        return ShopTables(self.spark, self.location, self._frames, {**self.highest, **noted})
 
 
 def tables_from(spark: SparkSession, source: str | Mapping[str, DataFrame]) -> ShopTables:

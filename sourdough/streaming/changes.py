@@ -9,7 +9,8 @@ applies each micro-batch to the shop tables:
 * where the newest change to an order, purchase or vendor wins, an older one
   that arrives later is logged but changes nothing;
 * the resulting tables are written as a new version, which counts only once its
-  commit is written last.  A batch that stopped before its commit is applied
+  commit is written last.  Orders and purchases are kept by month, and a version
+  writes only the months that its changes touch.  A batch that stopped before its commit is applied
   again from the version before it.
 
 With ``refresh_costs`` the stream also keeps both cost ledgers current: every
@@ -27,10 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import params, quality
-from ..plans.nightly import STORED, apply_changes, recosted, stale_from
+from ..plans.nightly import Version, apply_changes, open_version, recosted, stale_from, write_version
 from ..session import fresh_folder, work_folder
 from ..sources.schema import SCHEMAS
-from ..sources.tables import ShopTables, read_table, table_path, tables_from, write_tables
+from ..sources.tables import ShopTables, table_path, tables_from
 
 LOG_SCHEMA = (
     "batch_id bigint, change_id bigint, kind string, accepted boolean, entity bigint, made_at timestamp_ntz, change_seq bigint"
@@ -84,13 +85,12 @@ class ChangeStream:
         """(batch_id, location) of every committed table version."""
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.out}/commits").select("batch_id", "location")
 
-    def current_tables(self) -> ShopTables:
+    def current(self) -> Version:
         """The latest committed version, or the source tables before the first batch."""
         latest = self.committed().orderBy(F.col("batch_id").desc()).limit(1).collect()
         if not latest:
-            return tables_from(self.spark, self.source)
-        run = latest[0].location
-        return ShopTables(self.spark, None, {n: read_table(self.spark, run, n) for n in STORED})
+            return Version(tables_from(self.spark, self.source))
+        return open_version(self.spark, latest[0].location)
 
     def log(self) -> DataFrame:
         """Every change of the committed batches, once, with whether it passed its rules."""
@@ -115,9 +115,11 @@ class ChangeStream:
         work_folder(self.spark)
         batch = batch.dropDuplicates(["change_id"]).join(self.log().select("change_id"), "change_id", "left_anti").checkpoint()
         late = self.overtaken(batch).checkpoint()
-        before = self.current_tables()
+        version = self.current()
+        before = version.tables
         current = batch.join(late.select("change_id"), "change_id", "left_anti").checkpoint()
-        tables, refused = apply_changes(before, current)
+        done = apply_changes(before, current)
+        tables, refused = done.tables, done.rejects
         if not late.isEmpty():
             refused = refused.unionByName(quality.change_failures(before.with_tables(change_feed=late)))
         quarantine = f"{self.out}/quarantine/batch={batch_id}"
@@ -126,7 +128,7 @@ class ChangeStream:
         if self.refresh_costs:
             accepted = current.join(refused, "change_id", "left_anti")
             tables = recosted(tables, stale_from(before, tables, accepted, self.today), self.today, self.recorded_at)
-        run, _ = write_tables(tables, list(STORED), self.version(batch_id))
+        run = write_version(version, tables, done.edits, self.version(batch_id))
         self.write_log(batch, refused, batch_id)
         commit = self.spark.createDataFrame([(batch_id, run)], COMMIT_SCHEMA)
         commit.write.mode("overwrite").parquet(f"{self.out}/commits/batch={batch_id}")
@@ -159,7 +161,7 @@ class ChangeStream:
         query.awaitTermination()
 
     def latest(self) -> ShopTables:
-        return self.current_tables()
+        return self.current().tables
 
 
 def apply_change_stream(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:

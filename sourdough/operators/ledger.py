@@ -52,7 +52,7 @@ FOLD_OUTPUT = (
     "stocked_quantity decimal(18,2), stocked_cost decimal(18,2), cost_per_unit decimal(10,5)"
 )
 
-PURCHASE, USAGE, STORED = "purchase", "usage", "stored"
+PURCHASE, USAGE, STORED, START = "purchase", "usage", "stored", "start"
 LEDGER, ZERO_STOCK, COST_OVERFLOW = "ledger", "zero_stock", "cost_overflow"
 
 
@@ -143,7 +143,7 @@ def ledger_fold(start: date, today: date):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         material = int(pdf["material_id"].iloc[0])
         pdf = pdf.sort_values("day", kind="stable")
-        purchases, usage, stored = [], [], []
+        purchases, usage, stored, first_day = [], [], [], start
         for kind, day, qty, amount, cost, lines in zip(
             pdf["kind"], pdf["day"], pdf["quantity"], pdf["amount"], pdf["unit_cost"], pdf["lines"]
         ):
@@ -151,6 +151,8 @@ def ledger_fold(start: date, today: date):
                 purchases.append((day, _scaled(qty, QTY_SCALE), _scaled(amount, VALUE_SCALE), int(lines)))
             elif kind == USAGE:
                 usage.append((day, _scaled(qty, QTY_SCALE)))
+            elif kind == START:
+                first_day = day
             else:
                 stored.append((day, _scaled(qty, 100), _scaled(amount, 100), _scaled(cost, COST_SCALE)))
         out = [
@@ -163,7 +165,7 @@ def ledger_fold(start: date, today: date):
                 Decimal(v).scaleb(-2),
                 Decimal(c).scaleb(-5),
             )
-            for kind, first, last, q, v, c in fold_material(purchases, usage, stored, start, today)
+            for kind, first, last, q, v, c in fold_material(purchases, usage, stored, first_day, today)
         ]
         return pd.DataFrame(
             out,
@@ -224,5 +226,8 @@ def fold_inputs(
 
 
 def run_fold(inputs: DataFrame, start: date, today: date) -> DataFrame:
-    """Group the fold inputs by material and replay each material's ledger."""
+    """Group the fold inputs by material and replay each material's ledger.
+
+    A row of kind ``START`` gives its material a first day of its own.
+    """
     return inputs.groupBy("material_id").applyInPandas(ledger_fold(start, today), FOLD_OUTPUT)

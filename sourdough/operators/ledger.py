@@ -24,6 +24,11 @@ The daily rule, for material m and day T, with L the ledger so far:
 
 Between days where a purchase lands or usage enters, nothing changes, so the
 fold only evaluates those days and reports skipped days as ranges.
+
+For every month that begins during a replay, the fold also returns its state:
+the exact stock and value of all purchases and usage before that month, and the
+usage still waiting for a first ledger row. A later replay starts from such a
+state and needs no older purchase or order.
 """
 
 from __future__ import annotations
@@ -31,7 +36,8 @@ from __future__ import annotations
 import bisect
 from collections.abc import Iterator
 from datetime import date, timedelta
-from decimal import Decimal
+from decimal import Context, Decimal
+from itertools import islice, takewhile
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,18 +48,24 @@ QTY_SCALE = 10**4  # purchase quantities (2 dp) times recipe quantities (2 dp)
 VALUE_SCALE = 10**9  # used quantity (4 dp) times unit cost (5 dp)
 COST_SCALE = 10**5
 COST_LIMIT = 10**10  # decimal(10,5) holds |cost| < 100000
+EXACT = Context(prec=38)
 
 FOLD_INPUT = (
     "material_id bigint, kind string, day date, quantity decimal(38,4), "
-    "amount decimal(38,2), unit_cost decimal(10,5), lines bigint"
+    "amount decimal(38,9), unit_cost decimal(10,5), lines bigint"
 )
 FOLD_OUTPUT = (
     "material_id bigint, kind string, cost_date date, last_date date, "
-    "stocked_quantity decimal(18,2), stocked_cost decimal(18,2), cost_per_unit decimal(10,5)"
+    "stocked_quantity decimal(18,2), stocked_cost decimal(18,2), cost_per_unit decimal(10,5), "
+    "exact_quantity decimal(38,4), exact_value decimal(38,9)"
 )
 
 PURCHASE, USAGE, STORED, START = "purchase", "usage", "stored", "start"
 LEDGER, ZERO_STOCK, COST_OVERFLOW = "ledger", "zero_stock", "cost_overflow"
+#: Kinds of state rows: stock and value at the start of a month, the same without any purchase, and usage that no
+#: ledger row has priced yet.
+STOCK, UNBOUGHT, WAITING = STATES = "stock", "unbought", "waiting"
+STATE_COLUMNS = ("material_id", "kind", "cost_date", "exact_quantity", "exact_value")
 
 
 def _half_away(numerator: int, denominator: int) -> int:
@@ -64,7 +76,7 @@ def _half_away(numerator: int, denominator: int) -> int:
 
 
 def _scaled(value: Decimal | None, scale: int) -> int:
-    return 0 if value is None else int(Decimal(value).scaleb(len(str(scale)) - 1))
+    return 0 if value is None else int(Decimal(value).scaleb(len(str(scale)) - 1, EXACT))
 
 
 def fold_material(
@@ -73,6 +85,7 @@ def fold_material(
     stored: list[tuple[date, int, int, int]],
     start: date,
     today: date,
+    opening: tuple[int, int, int] = (0, 0, 0),
 ) -> Iterator[tuple[str, date, date, int, int, int]]:
     """Replay one material's ledger for days ``start..today``.
 
@@ -80,7 +93,10 @@ def fold_material(
     (day, used quantity x 1e4), ``stored``: ledger rows kept from before
     ``start`` as (day, quantity x 1e2, value x 1e2, cost x 1e5).  All sorted by
     day.  Yields (kind, day, last_day, quantity x 1e2, value x 1e2, cost x 1e5);
-    skip kinds cover every day from ``day`` to ``last_day``.
+    skip kinds cover every day from ``day`` to ``last_day``.  State kinds give the
+    exact quantity x 1e4 and value x 1e9 at the start of ``day``.  ``opening`` is
+    such a state (with 1 if anything was bought), in place of all purchases and
+    usage before it.
     """
     row_days = [r[0] for r in stored]
     row_costs = [r[3] for r in stored]
@@ -95,14 +111,29 @@ def fold_material(
     events.update(u + timedelta(days=1) for u, _ in usage if start < u + timedelta(days=1) <= today)
     pending = sorted(events)
 
-    pq = pc = n_lines = uq = uc = 0
-    p_i = u_i = 0
+    pq, pc, n_lines = opening
+    uq = uc = p_i = u_i = 0
+    months = month_starts(start + timedelta(days=1), today + timedelta(days=1))
+
+    def states(before: date) -> Iterator[tuple[str, date, date, int, int, int]]:
+        while months and months[0] <= before:
+            month = months.pop(0)
+            since = list(takewhile(lambda entry: entry[0] < month, islice(usage, u_i, None)))
+            used = sum(q for _, q in since)
+            kind = STOCK if n_lines else UNBOUGHT
+            if row_days:
+                yield kind, month, month, pq - uq - used, pc - uc - sum(q * price(u) for u, q in since), 0
+            else:
+                yield kind, month, month, pq, pc, 0
+                yield WAITING, month, month, used, 0, 0
+
     done: set[date] = set()
     while pending:
         day = pending.pop(0)
         if day in done:
             continue
         done.add(day)
+        yield from states(day)
         while p_i < len(purchases) and purchases[p_i][0] <= day:
             _, q, v, n = purchases[p_i]
             pq, pc, n_lines = pq + q, pc + v, n_lines + n
@@ -135,6 +166,13 @@ def fold_material(
                 follow = day + timedelta(days=1)
                 if follow not in done and follow not in pending:
                     bisect.insort(pending, follow)
+    yield from states(today + timedelta(days=1))
+
+
+def month_starts(first: date, last: date) -> list[date]:
+    """First days of months from ``first`` to ``last``."""
+    months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    return [d for d in (date(m // 12, m % 12 + 1, 1) for m in months) if first <= d <= last]
 
 
 def ledger_fold(start: date, today: date):
@@ -143,7 +181,7 @@ def ledger_fold(start: date, today: date):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         material = int(pdf["material_id"].iloc[0])
         pdf = pdf.sort_values("day", kind="stable")
-        purchases, usage, stored, first_day = [], [], [], start
+        purchases, usage, stored, first_day, opening = [], [], [], start, (0, 0, 0)
         for kind, day, qty, amount, cost, lines in zip(
             pdf["kind"], pdf["day"], pdf["quantity"], pdf["amount"], pdf["unit_cost"], pdf["lines"]
         ):
@@ -153,19 +191,19 @@ def ledger_fold(start: date, today: date):
                 usage.append((day, _scaled(qty, QTY_SCALE)))
             elif kind == START:
                 first_day = day
+            elif kind in (STOCK, UNBOUGHT):
+                opening = _scaled(qty, QTY_SCALE), _scaled(amount, VALUE_SCALE), int(kind == STOCK)
+            elif kind == WAITING:
+                usage.insert(0, (day - timedelta(days=1), _scaled(qty, QTY_SCALE)))
             else:
                 stored.append((day, _scaled(qty, 100), _scaled(amount, 100), _scaled(cost, COST_SCALE)))
         out = [
             (
-                material,
-                kind,
-                first,
-                last,
-                Decimal(q).scaleb(-2),
-                Decimal(v).scaleb(-2),
-                Decimal(c).scaleb(-5),
+                (material, kind, first, last, None, None, None, Decimal(q).scaleb(-4, EXACT), Decimal(v).scaleb(-9, EXACT))
+                if kind in STATES
+                else (material, kind, first, last, Decimal(q).scaleb(-2), Decimal(v).scaleb(-2), Decimal(c).scaleb(-5), None, None)
             )
-            for kind, first, last, q, v, c in fold_material(purchases, usage, stored, first_day, today)
+            for kind, first, last, q, v, c in fold_material(purchases, usage, stored, first_day, today, opening)
         ]
         return pd.DataFrame(
             out,
@@ -177,6 +215,8 @@ def ledger_fold(start: date, today: date):
                 "stocked_quantity",
                 "stocked_cost",
                 "cost_per_unit",
+                "exact_quantity",
+                "exact_value",
             ],
         )
 
@@ -184,16 +224,16 @@ def ledger_fold(start: date, today: date):
 
 
 def fold_inputs(
-    purchases_daily: DataFrame, usage_daily: DataFrame, stored: DataFrame | None
+    purchases_daily: DataFrame, usage_daily: DataFrame, stored: DataFrame | None, states: DataFrame | None = None
 ) -> DataFrame:
-    """Union the per-(material, day) totals and kept ledger rows into fold input rows."""
+    """Union the per-(material, day) totals, kept ledger rows and states of one month into fold input rows."""
     parts = [
         purchases_daily.select(
             "material_id",
             F.lit(PURCHASE).alias("kind"),
             F.col("day"),
             F.col("quantity").cast("decimal(38,4)"),
-            F.col("amount").cast("decimal(38,2)"),
+            F.col("amount").cast("decimal(38,9)"),
             F.lit(None).cast("decimal(10,5)").alias("unit_cost"),
             F.col("lines").cast("bigint"),
         ),
@@ -202,7 +242,7 @@ def fold_inputs(
             F.lit(USAGE).alias("kind"),
             F.col("day"),
             F.col("quantity").cast("decimal(38,4)"),
-            F.lit(None).cast("decimal(38,2)").alias("amount"),
+            F.lit(None).cast("decimal(38,9)").alias("amount"),
             F.lit(None).cast("decimal(10,5)").alias("unit_cost"),
             F.lit(0).cast("bigint").alias("lines"),
         ),
@@ -214,11 +254,23 @@ def fold_inputs(
                 F.lit(STORED).alias("kind"),
                 F.col("cost_date").alias("day"),
                 F.col("stocked_quantity").cast("decimal(38,4)").alias("quantity"),
-                F.col("stocked_cost").cast("decimal(38,2)").alias("amount"),
+                F.col("stocked_cost").cast("decimal(38,9)").alias("amount"),
                 F.col("cost_per_unit").alias("unit_cost"),
                 F.lit(0).cast("bigint").alias("lines"),
             )
         )
+    if states is not None:
+        parts.append(
+            states.select(
+                "material_id",
+                "kind",
+                F.col("cost_date").alias("day"),
+                F.col("exact_quantity").alias("quantity"),
+                F.col("exact_value").alias("amount"),
+                F.lit(None).cast("decimal(10,5)").alias("unit_cost"),
+                F.lit(0).cast("bigint").alias("lines"),
+            )
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

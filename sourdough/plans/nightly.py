@@ -20,7 +20,7 @@ from ..sources.monthly import PURCHASES, STORED_BY_MONTH, Edits, MonthlyStore
 from ..sources.schema import SCHEMAS
 from ..sources.tables import ShopTables, read_table, tables_from, write_tables
 from . import maintenance, params
-from .costing import product_cost_rows, recipe_costs, replay_ledger, upsert_cost_rows_of
+from .costing import latest_month, product_cost_rows, recipe_costs, replay_ledger, upsert_cost_rows_of
 
 # Order in which one batch's kinds are applied; each step sees the previous ones.
 APPLY_ORDER: tuple[tuple[str, Callable], ...] = (
@@ -43,6 +43,7 @@ APPLY_ORDER: tuple[tuple[str, Callable], ...] = (
 )
 
 STORED = tuple(t for t in SCHEMAS if t != "change_feed")
+STATE_SCHEMA = "material_id bigint, kind string, cost_date date, exact_quantity decimal(38,4), exact_value decimal(38,9)"
 VERSION_SCHEMA = "table_name string, store string, highest_id bigint"
 
 
@@ -108,12 +109,14 @@ class Version:
 
     tables: ShopTables
     store: MonthlyStore | None = None
+    states: DataFrame | None = None
 
 
-def write_version(before: Version, after: ShopTables, edits: list[Edits], folder: str) -> str:
+def write_version(before: Version, after: ShopTables, edits: list[Edits], folder: str, recost: Recost | None = None) -> str:
     """Write the tables after a batch and return the version's place, which ``open_version`` reads.
 
-    Of orders and purchases only the months that the batch touches are written, once a version keeps them by month.
+    Of orders and purchases only the months that the batch touches are written, once a version keeps them by month. With
+    ``recost`` the cost ledgers are brought up to date from the written documents.
     """
     store = before.store
     if store is None:
@@ -121,7 +124,12 @@ def write_version(before: Version, after: ShopTables, edits: list[Edits], folder
     else:
         for edit in edits:
             store = store.updated(edit)
+    states = None  # a version that isn't recosted ends them, as its documents may have changed
+    if recost:
+        after = after.with_tables(**{name: store.read(name) for name in BY_MONTH})
+        after, states = recosted(after, store, before.states, recost)
     run, _ = write_tables(after, [name for name in STORED if name not in BY_MONTH], folder)
+    (states if recost else after.spark.createDataFrame([], STATE_SCHEMA)).write.parquet(f"{run}/states")
     store.save(f"{run}/months")
     highest = [(name, store.folder, top) for name, top in after.highest.items()]
     after.spark.createDataFrame(highest, VERSION_SCHEMA).coalesce(1).write.parquet(f"{run}/version")
@@ -132,7 +140,8 @@ def open_version(spark: SparkSession, run: str) -> Version:
     rows = spark.read.schema(VERSION_SCHEMA).parquet(f"{run}/version").collect()
     store = MonthlyStore.open(spark, rows[0].store, f"{run}/months")
     frames = {name: store.read(name) if name in BY_MONTH else read_table(spark, run, name) for name in STORED}
-    return Version(ShopTables(spark, None, frames, {r.table_name: r.highest_id for r in rows}), store)
+    states = spark.read.schema(STATE_SCHEMA).parquet(f"{run}/states")
+    return Version(ShopTables(spark, None, frames, {r.table_name: r.highest_id for r in rows}), store, states)
 
 
 def stale_from(before: ShopTables, after: ShopTables, accepted: DataFrame, today: date) -> date:
@@ -154,12 +163,26 @@ def stale_from(before: ShopTables, after: ShopTables, accepted: DataFrame, today
     return min(earliest or today, today)
 
 
-def recosted(tables: ShopTables, start: date, today: date, recorded_at: datetime) -> ShopTables:
-    """The tables with the material ledger replayed from ``start`` and products costed today."""
-    ledger, _ = replay_ledger(tables, start, today, recorded_at, keep_before_start=True)
+@dataclass
+class Recost:
+    """The days to replay: from the earliest one that a batch made stale."""
+
+    start: date
+    today: date
+    recorded_at: datetime
+
+
+def recosted(tables: ShopTables, store: MonthlyStore, states: DataFrame | None, days: Recost) -> tuple[ShopTables, DataFrame]:
+    """The tables with the material ledger replayed and products costed today, and the replay's monthly states.
+
+    With the ``states`` of the replay before, only the months from the stale one on are read.
+    """
+    month = None if states is None else latest_month(states, days.start)
+    recent = tables if month is None else tables.with_tables(**{name: store.read(name, store.months(name, f"{month:%Y-%m}")) for name in BY_MONTH})
+    ledger, _, reached = replay_ledger(recent, days.start, days.today, days.recorded_at, True, states)
     costed = tables.with_tables(material_costs=ledger)
-    products = upsert_cost_rows_of(tables["product_costs"], product_cost_rows(costed, today), recorded_at)
-    return costed.with_tables(product_costs=products)
+    products = upsert_cost_rows_of(tables["product_costs"], product_cost_rows(costed, days.today), days.recorded_at)
+    return costed.with_tables(product_costs=products), reached
 
 
 def nightly_update(spark: SparkSession, source, as_of: datetime = params.AS_OF) -> DataFrame:
@@ -175,7 +198,7 @@ def nightly_update(spark: SparkSession, source, as_of: datetime = params.AS_OF)
     start = stale_from(before, done.tables, batch.join(done.rejects, "change_id", "left_anti"), today)
     folder = fresh_folder(spark, "nightly")
     done.rejects.write.parquet(f"{folder}/rejects")
-    run = write_version(Version(before), recosted(done.tables, start, today, as_of), done.edits, folder)
+    run = write_version(Version(before), done.tables, done.edits, folder, Recost(start, today, as_of))
     return product_report(open_version(spark, run).tables, before["products"], start)
 
 

@@ -82,8 +82,9 @@ class MonthlyStore:
         rows = [(name, month, path) for (name, month), paths in self.pieces.items() for path in paths]
         self.spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1).write.parquet(version)
 
-    def months(self, name: str) -> list[str]:
-        return sorted(month for table, month in self.pieces if table == name)
+    def months(self, name: str, first: str = "") -> list[str]:
+        """The months that ``name`` has rows in, from ``first`` on."""
+        return sorted(month for table, month in self.pieces if table == name and month >= first)
 
     def read(self, name: str, months: Iterable[str] | None = None) -> DataFrame:
         """A table's rows, of some months or of all."""

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import params, quality
-from ..plans.nightly import Version, apply_changes, open_version, recosted, stale_from, write_version
+from ..plans.nightly import Recost, Version, apply_changes, open_version, stale_from, write_version
 from ..session import fresh_folder, work_folder
 from ..sources.schema import SCHEMAS
 from ..sources.tables import ShopTables, table_path, tables_from
@@ -125,10 +125,11 @@ class ChangeStream:
         quarantine = f"{self.out}/quarantine/batch={batch_id}"
         refused.write.mode("overwrite").parquet(quarantine)
         refused = self.spark.read.parquet(quarantine)
+        recost = None
         if self.refresh_costs:
             accepted = current.join(refused, "change_id", "left_anti")
-            tables = recosted(tables, stale_from(before, tables, accepted, self.today), self.today, self.recorded_at)
-        run = write_version(version, tables, done.edits, self.version(batch_id))
+            recost = Recost(stale_from(before, tables, accepted, self.today), self.today, self.recorded_at)
+        run = write_version(version, tables, done.edits, self.version(batch_id), recost)
         self.write_log(batch, refused, batch_id)
         commit = self.spark.createDataFrame([(batch_id, run)], COMMIT_SCHEMA)
         commit.write.mode("overwrite").parquet(f"{self.out}/commits/batch={batch_id}")

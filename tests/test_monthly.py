@@ -110,7 +110,7 @@ def test_only_touched_materials_are_recosted(spark):
     stale = restatement.stale_materials(tables, done.edits[1], TODAY)
     cols = ["material_id", "cost_date", "stocked_quantity", "stocked_cost", "cost_per_unit"]
     partial = restatement.recosted_materials(done.tables, stale, AS_OF).select(*cols)
-    whole, _ = replay_ledger(done.tables, date(2024, 1, 3), TODAY, AS_OF, keep_before_start=True)
+    whole, _, _ = replay_ledger(done.tables, date(2024, 1, 3), TODAY, AS_OF, keep_before_start=True)
     assert sorted(map(tuple, partial.filter("material_id <> 1").collect())) == sorted(map(tuple, whole.select(*cols).filter("material_id <> 1").collect()))
     assert partial.filter("material_id = 1").exceptAll(tables["material_costs"].select(*cols)).isEmpty()
 

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import tempfile
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from sourdough.plans.costing import replay_ledger
 from sourdough.plans.nightly import STORED
 from sourdough.sources.schema import SCHEMAS
 from sourdough.sources.tables import table_path
 from sourdough.streaming.changes import ChangeStream
 
-from .golden import golden_tables
+from .golden import AS_OF, TODAY, golden_tables
 from .test_maintenance import changes, line
 
 
@@ -110,3 +111,24 @@ def test_no_change_is_lost_and_the_newest_wins(spark):
     stream.apply_batch(status_change(spark, 2, 8, "準備中"), 1)
     assert order_status(stream) == "已取消"
     assert {(r.change_id, r.accepted) for r in stream.log().collect()} == {(1, True), (2, True)}
+
+
+def test_costs_after_late_changes_equal_a_full_replay(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    make_source(spark, f"{root}/src")
+    stream = ChangeStream(spark, f"{root}/src", f"{root}/out", True, TODAY, AS_OF)
+    # Made-up purchases and an order: the second batch is older than the first, the third comes after a month has begun.
+    stream.apply_batch(first_arrivals(spark), 0)
+    late = {"kind": "new_purchase", "made_at": datetime(2024, 1, 6, 11), "vendor_name": "Mill Trading"}
+    batches = [
+        changes(spark, {**late, "change_id": 11, "purchase_date": "2024-01-02", "lines": [line("sugar", "50", 40)]}),
+        changes(spark, {**late, "change_id": 12, "purchase_date": "2024-02-02", "lines": [line("flour", "50", 4)]}),
+    ]
+    stream.apply_batch(batches[0], 1)
+    stream.today = date(2024, 2, 3)
+    stream.apply_batch(batches[1], 2)
+    tables = stream.latest()
+    whole, _, _ = replay_ledger(tables, date(2024, 1, 1), stream.today, AS_OF, False)
+    cols = ["material_id", "cost_date", "stocked_quantity", "stocked_cost", "cost_per_unit"]
+    assert sorted(map(tuple, tables["material_costs"].select(*cols).collect())) == sorted(map(tuple, whole.select(*cols).collect()))
+    assert tables["purchases"].count() == 5

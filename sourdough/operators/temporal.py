@@ -112,14 +112,25 @@ def in_force(
     end: str = "end_timestamp",
     how: str = "inner",
 ) -> DataFrame:
-    """Join each fact to the interval rows of its key valid at ``at``: [start, end)."""
-    iv = intervals.withColumnRenamed(key, "_ikey")
+    """Join each fact to the interval rows of its key valid at ``at``: [start, end).
+
+    Like ``asof_join`` it copies each interval into the months it covers, so a fact meets one month's versions only. An
+    open interval ends with the last month in which anything of its key begins or ends, and later facts look there.
+    """
+    bound = F.coalesce(end, start)
+    iv = intervals.filter(F.col(start).isNotNull()).withColumn("_last", F.max(bound).over(Window.partitionBy(key)))
+    first, last = _month(F.col(start)), _month(F.coalesce(end, "_last"))
+    months = F.sequence(first, F.greatest(first, last), F.expr("INTERVAL 1 MONTH"))
+    iv = iv.withColumn("_bucket", F.explode(months)).drop("_last").withColumnRenamed(key, "_ikey")
+    ends = intervals.groupBy(F.col(key).alias("_ekey")).agg(_month(F.max(bound)).alias("_end"))
+    probed = facts.join(ends, facts[key] == F.col("_ekey"), how).withColumn("_pbucket", F.least(_month(F.col(at)), "_end")).drop("_ekey", "_end")
     cond = [
-        facts[key] == iv["_ikey"],
-        iv[start] <= facts[at],
-        iv[end].isNull() | (facts[at] < iv[end]),
+        probed[key] == iv["_ikey"],
+        F.col("_pbucket") == F.col("_bucket"),
+        iv[start] <= probed[at],
+        iv[end].isNull() | (probed[at] < iv[end]),
     ]
-    return facts.join(iv, cond, how).drop("_ikey")
+    return probed.join(iv, cond, how).drop("_ikey", "_bucket", "_pbucket")
 
 
 def latest_by(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -66,6 +67,7 @@ def blocks_of(html: str, frames: frozenset[int] = frozenset(), articles: dict[st
     """
     # of each open part: name, place, start if it is clutter only by its name, and whether a clutter element holds it
     blocks, open_parts, links = [Block(0, False)], [("", 0, -1, False)], 0
+    held = Counter()  # names of the open parts
     at = 0
 
     def add(text: str) -> None:
@@ -87,19 +89,22 @@ def blocks_of(html: str, frames: frozenset[int] = frozenset(), articles: dict[st
         if name in INLINE or name in VOID:
             continue
         if tag["end"]:
-            for i in range(len(open_parts) - 1, 0, -1):
-                if open_parts[i][0] == name:
-                    del open_parts[i:]
+            while held[name]:
+                closed = open_parts.pop()[0]
+                held[closed] -= 1
+                if closed == name:
                     break
         else:
             if name == "body":
                 del open_parts[1:]
+                held.clear()
             if name != "p" and name not in HEADINGS:  # these are often left open and hold no parts of their own
                 around = open_parts[-1][1]
                 place = place_of(name, "" if tag.start() in frames else tag["rest"], around)
                 named = place < 0 and place_of(name, tag["rest"], 1) < 0 <= place_of(name, "", 1)
                 enclosed = open_parts[-1][3] or place_of(name, "", 1) < 0
                 open_parts.append((name, place, tag.start() if named else -1, enclosed))
+                held[name] += 1
                 if articles is not None and name in ARTICLE and name not in articles and not enclosed:
                     articles[name] = Wrapped(tag.start(), frozenset(part[2] for part in open_parts if part[2] >= 0))
         blocks.append(Block(open_parts[-1][1], name in HEADINGS and not tag["end"]))
@@ -159,6 +164,13 @@ LABELLED_BLOCKS = """
  1 0  30 0.2  60 0.0   4 0.0  1
  1 0   4 1.0  40 0.0  50 0.0  1
  1 0   3 0.0   3 0.0   9 0.0  1
+ 1 0  40 0.0  60 0.0   3 1.0  1
+ 1 0   6 0.0  50 0.0   8 1.0  1
+ 1 0  12 1.0  60 0.0   9 1.0  1
+ 1 0   3 1.0   3 1.0   3 1.0  1
+ 1 0  20 0.9  20 1.0  20 1.0  1
+ 1 1   4 0.0   3 1.0   2 1.0  1
+ 1 0   2 1.0   5 1.0  70 0.0  1
  2 0   9 0.0   3 1.0   6 0.0  0
  2 0  40 0.0   0 0.0   8 0.0  0
  2 0   3 1.0   3 1.0   3 1.0  0
@@ -168,6 +180,23 @@ LABELLED_BLOCKS = """
  0 0  45 0.1   5 0.0   0 0.0  1
  0 0  25 0.0   3 1.0  70 0.0  1
  0 0  14 0.0   0 0.0   0 0.0  1
+ 0 0  60 0.0  50 0.0   3 1.0  1
+ 0 0  20 0.0  40 0.0   2 1.0  1
+ 0 0  45 0.0   3 1.0   3 1.0  1
+ 0 0  25 0.1   9 1.0   9 1.0  1
+ 0 0  70 0.0   3 1.0  80 0.0  1
+ 0 0  18 0.0  90 0.0  30 0.0  1
+ 0 0   3 0.0  60 0.0   3 1.0  1
+ 0 0   4 0.0   3 1.0  60 0.0  1
+ 0 0   5 0.0  20 0.0  20 0.0  1
+ 0 1   1 0.0   3 1.0  18 0.0  1
+ 0 1   2 0.0   2 1.0  15 0.0  1
+ 0 0   3 1.0  60 0.0  60 0.0  0
+ 0 0   9 1.0  50 0.0   3 1.0  0
+ 0 0  20 1.0  70 0.0  20 0.0  0
+ 0 0   2 0.0   3 1.0   3 1.0  0
+ 0 0   6 0.0   4 0.0   5 1.0  0
+ 0 0   9 0.0   2 1.0   5 0.0  0
  0 0  30 0.9  20 1.0  20 1.0  0
  0 0   3 1.0   3 1.0   3 1.0  0
  0 0   2 1.0  60 0.0   2 1.0  0

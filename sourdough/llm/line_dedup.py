@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from sourdough.llm.sizes import sent_if_small
 
+NOT_BLANK = r"[^\x20\x09-\x0D]"
+
 
 def line_occurrences(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``site`` and the hash of every line that is not blank."""
     lines = documents.select(
         F.col("doc_id"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("site"), F.explode(F.split("text", "\n")).alias("line")
     )
-    return lines.where(F.trim("line") != "").select("doc_id", "site", F.xxhash64("line").alias("line"))
+    return lines.where(F.col("line").rlike(NOT_BLANK)).select("doc_id", "site", F.xxhash64("line").alias("line"))
 
 
 def shared_lines(documents: DataFrame, sites: int = 10, error: float = 0.1) -> DataFrame:
@@ -50,7 +52,9 @@ def without_shared_lines(documents: DataFrame, sites: int = 10) -> DataFrame:
         .groupBy("doc_id").agg(F.collect_set("line").alias("cut_lines")).checkpoint()
     )
     cuts = sent_if_small(cuts, F.size("cut_lines") * 8 + 24).withColumnRenamed("doc_id", "cut_id")
-    joined = documents.join(cuts, F.col("doc_id").eqNullSafe(F.col("cut_id")), "left")
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line: (F.trim(line) == "") | ~F.array_contains("cut_lines", F.xxhash64(line))), "\n")
-    text = F.when(F.col("cut_lines").isNull(), F.col("text")).otherwise(rest)
-    return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns])
+    rows = documents.select(F.struct("*").alias("row"))  # so that no column of the documents can clash
+    joined = rows.join(cuts, F.col("row.doc_id").eqNullSafe(F.col("cut_id")), "left")
+    lines = F.split("row.text", "\n")
+    rest = F.array_join(F.filter(lines, lambda line: ~line.rlike(NOT_BLANK) | ~F.array_contains("cut_lines", F.xxhash64(line))), "\n")
+    text = F.when(F.col("cut_lines").isNull(), F.col("row.text")).otherwise(rest)
+    return joined.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns])

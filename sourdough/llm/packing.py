@@ -36,14 +36,14 @@ class WordIds(dict):
     """Token ids of space-separated words, as packed bytes.
 
     The vocabulary drops white space, so a text's ids are those of its words in turn. Words of letters alone go
-    straight to the merge rules; all others pass the tokenizer's own normalisation. The table is emptied when it
-    holds ``limit`` words.
+    straight to the merge rules; all others pass the tokenizer's own normalisation. The table keeps words of up to
+    ``longest`` characters and is emptied when it holds ``limit`` of them.
     """
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int = 300_000, longest: int = 40):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.limit, self.symbols = Tokenizer.from_file(path), limit, byte_symbols()
+        self.tokenizer, self.limit, self.longest, self.symbols = Tokenizer.from_file(path), limit, longest, byte_symbols()
         self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
@@ -54,9 +54,10 @@ class WordIds(dict):
             ids = self[stem] + self[word[-1]]
         else:
             ids = packed(self.tokenizer.encode(word, add_special_tokens=False).ids if word else [])
-        if len(self) >= self.limit:
-            self.clear()
-        self[word] = ids
+        if len(word) <= self.longest:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = ids
         return ids
 
     def _merged(self, word: str) -> bytes:

@@ -42,7 +42,7 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     rng = random.Random(5)
     a, b, c, d = (" ".join("".join(rng.choices("abdefgilmnorstu", k=6)) for _ in range(80)) for _ in range(4))
     rows = [(None, a), (4, b), (4, b), (None, c), (None, c), (None, d), (8, d), (6, d), (4, a[::-1])]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    docs = spark.createDataFrame([(*r, "k") for r in rows], "doc_id long, text string, row_key string").repartition(3)
     found = corpus_pipeline.one_of_each_group(spark, docs, "")
-    assert found.columns == ["doc_id", "text"]
-    assert sorted(map(tuple, found.collect()), key=str) == sorted([(None, a), (4, b), (None, c), (6, d), (4, a[::-1])], key=str)
+    assert found.columns == ["doc_id", "text", "row_key"] and {r.row_key for r in found.collect()} == {"k"}
+    assert sorted((tuple(r)[:2] for r in found.collect()), key=str) == sorted([(None, a), (4, b), (None, c), (6, d), (4, a[::-1])], key=str)

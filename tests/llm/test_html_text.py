@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from sourdough.llm.html_text import extract_text, main_text, trained_tree
@@ -30,6 +32,15 @@ PAGES = {
     "wrapper inside main": (f'<main><p>Our blog</p><div class="has-sidebar"><article><p>{LONG}</p></article></div></main>', f"Our blog {LONG}"),
     "comments are the only articles": (f'<div><p>{LONG}</p><p>{LONG}</p></div><div class="comments"><article><p>Reader says hello.</p></article></div>', f"{LONG} {LONG}"),
     "article in a menu": (f'<div><p>{LONG}</p></div><nav class="menu"><article><p>{LONG} {LONG}</p></article></nav>', LONG),
+    "links within and behind the article": (
+        f'<article><p>{LONG}</p><p><a href="x">{LONG}</a></p><ul><li><a href="a">Rye</a><li><a href="b">Spelt</a></ul><p>{LONG}</p></article>'
+        '<ul><li><a href="c">Home</a><li><a href="d">Shop</a></ul>',
+        f"{LONG} {LONG} Rye Spelt {LONG}",
+    ),
+    "neighbours decide without an article": (
+        f'<div><a href="a">Home</a></div><div><a href="b">Shop</a></div><p>{LONG}</p><p>So it is.</p><p>{LONG}</p><div><a href="c">Terms</a></div><div><a href="d">Mail</a></div>',
+        f"{LONG} So it is. {LONG}",
+    ),
     "cut off": ("<article><p>Whole text, then a cut tag.</p><p><a hre", "Whole text, then a cut tag."),
     "quotes": ("<main><p title='a > b' x=\"1\" y\">1 < 2 &lt; 3</p><!-- <p>no --></main>", "1 < 2 < 3"),
     "plain": ("", ""),
@@ -42,6 +53,13 @@ def test_articles(name):
     assert main_text(html, trained_tree()) == wanted
 
 
+def test_unclosed_tags_take_time_in_proportion():
+    page = "<div>" * 400_000 + "</p></b></i></ul>" * 160_000 + "end"  # 5 MB
+    start = time.process_time()
+    assert main_text(page, trained_tree()) == ""
+    assert time.process_time() - start < 60
+
+
 def test_table_of_pages(spark):
     rows = [(1, "u", PAGES["semantic"][0], "x"), (1, "u", PAGES["semantic"][0], "x"), (None, None, None, None), (2, "v", "<" * 50_000 + "<article>" * 3000 + "a", "y")]
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()

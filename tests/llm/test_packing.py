@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from sourdough.llm.packing import balance, pack_documents
+from sourdough.llm.packing import WordIds, balance, pack_documents
 
 
 @pytest.fixture(scope="module")
@@ -47,5 +47,12 @@ def test_pieces_hold_the_ids_of_the_tokenizer(spark, path):
     assert sorted((d, ids) for (d, _), ids in found.items()) == wanted
 
 
+def test_long_words_are_not_kept(path):
+    words = WordIds(path)
+    line = "\u9eb5\u5305" * 300
+    assert words.encode(f"{line} bun") == WordIds(path, longest=1000).encode(f"{line} bun")
+    assert list(words) == ["bun"]
+
+
 def test_no_documents(spark, path):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), path).collect() == []

@@ -10,6 +10,7 @@ from sourdough.llm.line_dedup import without_shared_lines
 from sourdough.llm.quality_rules import judge
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
+BLANK = " \t\n\x0b\x0c\r"
 
 
 def sample() -> list[tuple[int | None, str | None, str | None]]:
@@ -58,7 +59,7 @@ def test_shared_lines_stay_once(spark):
     found = without_shared_lines(spark.createDataFrame([(*r, "keep") for r in rows], SCHEMA), 8)
     assert found.columns == ["doc_id", "text", "source", "n_words"]
     wanted = {
-        d: None if text is None else "\n".join(x for x in text.split("\n") if not x.strip(" ") or len(sites[x]) < 8 or home[x] == d)
+        d: None if text is None else "\n".join(x for x in text.split("\n") if not x.strip(BLANK) or len(sites[x]) < 8 or home[x] == d)
         for d, text, _ in rows
     }
     assert {r.doc_id: r.text for r in found.collect()} == wanted
@@ -68,3 +69,11 @@ def test_shared_lines_stay_once(spark):
 def test_no_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert judge(none).collect() == without_shared_lines(none).collect() == []
+
+
+def test_blank_lines_stay_whatever_their_line_ends(spark):
+    rows = [(i, f"text {i}\r\n\r\n\t\nShared by all.\r\nend {i}", f"s{i}", 1, "k") for i in range(12)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, cut_lines int, cut_id string")
+    found = {r.doc_id: tuple(r) for r in without_shared_lines(frame).collect()}
+    assert found[0] == rows[0]
+    assert all(found[i] == (i, f"text {i}\r\n\r\n\t\nend {i}", f"s{i}", 1, "k") for i in range(1, 12))

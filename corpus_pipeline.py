@@ -32,13 +32,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, location: str) -> Da
     runs again could number them differently.
     """
     folder = fresh_folder(spark, "corpus-keyed")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_key")).write.parquet(folder)
     keyed = spark.read.parquet(folder)
-    groups = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "row.text"))
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "row.doc_id"), "row_key")
     heads = members.groupBy("component_id").agg(F.min(rank).alias("head")).select("head.row_key")
-    return keyed.join(heads, "row_key", "left_semi").drop("row_key")
+    return keyed.join(heads, "row_key", "left_semi").select("row.*")
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

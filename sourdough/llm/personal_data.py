@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sourdough.llm.sizes import sent_if_small
+
 #: Stands for a single space or hyphen between two digits while card numbers are searched; no text character has it.
 JOINT = "﷐"
 LOCAL = "A-Za-z0-9._%+-"
@@ -16,9 +18,18 @@ PATTERNS = {
     "card": rf"[0-9{JOINT}]{{2,}}",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "labelled": r"(?:(?<![A-Za-z_])|\G)[A-Za-z_]++[\x20]?[=:][\x20]?[\x22']?[^\s\x22'=:]{6,}",
+    "word": r"(?<![^\s\x22'=:])[^\s\x22'=:0-9]*+[0-9][^\s\x22'=:]*+",
 }
 LABEL = r"^[A-Za-z_]+[\x20]?[=:][\x20]?[\x22']?"
-ORDER = {"email": 1, "ip": 2, "card": 3, "phone": 4, "labelled": 5}
+#: What stands between words; ``word`` above finds the words with a digit.
+BETWEEN = r"[\s\x22'=:]+"
+#: The spaces of a phone number whose area code is in brackets.
+PHONE_SPACE = r"(?<=\+[0-9]{1,3})\x20(?=\()|(?<=\([0-9]{1,5}\))\x20(?=[0-9])"
+#: Punctuation before and after a value.
+LEAD, TAIL = r"^[^\p{L}\p{N}+]*+", r"(?<=[\p{L}\p{N}])[^\p{L}\p{N}]*+$"
+#: Fewest characters of a value found by its context, so that years and small numbers never count as identifiers.
+LEAST_LENGTH = 6
+ORDER = {"email": 1, "ip": 2, "card": 3, "phone": 4, "secret": 5}
 
 
 def luhn(digits: Column) -> Column:
@@ -47,77 +58,151 @@ def valid() -> Column:
     )
 
 
+def joined(text: Column) -> Column:
+    """``text`` with the single spaces and hyphens between digits replaced, so that a number is one run. Places stay."""
+    return F.regexp_replace(F.translate(text, JOINT, "?"), r"(?<=[0-9])[\x20-](?=[0-9])", JOINT)
+
+
+def words_in_context(text: Column) -> Column:
+    """Each word of ``text`` with its patterns: the word before it, the two words before it, the word after it."""
+    words = F.split(F.lower(F.regexp_replace(joined(text), PHONE_SPACE, JOINT)), BETWEEN)
+    none = F.array(F.lit(""))
+    neighbours = F.arrays_zip(
+        words.alias("word"), F.concat(none, words).alias("before"), F.concat(none, none, words).alias("second"),
+        F.slice(words, 2, F.size(words)).alias("after"),
+    )
+
+    def described(n: Column) -> Column:
+        before = F.when(n["before"] != "", F.concat(n["before"], F.lit(" _")))
+        both = F.when(n["second"] != "", F.concat(n["second"], F.lit(" "), before))
+        after = F.when(n["after"] != "", F.concat(F.lit("_ "), n["after"]))
+        return F.struct(n["word"].alias("word"), F.array(before, both, after).alias("patterns"))
+
+    return F.transform(F.filter(neighbours, lambda n: n["word"] != ""), described)
+
+
 def matches(documents: DataFrame) -> DataFrame:
     """Each row's matches of every kind with the length of the text before each, in one pass over the texts."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    digits = F.regexp_replace(F.translate(text, JOINT, "?"), r"(?<=[0-9])[\x20-](?=[0-9])", JOINT)
+    digits = joined(text)
     sources = {
         "email": (text, text.contains("@")), "ip": (text, text.rlike(r"[0-9]\.[0-9]")), "card": (digits, text.rlike(r"[0-9][\x20-]?[0-9]")),
         "phone": (text, text.rlike(r"\+[0-9]")), "labelled": (text, text.rlike("[=:]")),
+        "word": (F.regexp_replace(digits, PHONE_SPACE, JOINT), text.rlike("[0-9]")),
     }
+    with_digits = F.filter(words_in_context(text), lambda w: w["word"].rlike("[0-9]"))
+    patterns = {"word": F.transform(with_digits, lambda w: w["patterns"])}
     found = []
     for kind, (source, likely) in sources.items():
         gaps = F.transform(F.split(source, PATTERNS[kind]), F.length)
-        pairs = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(source, F.lit(PATTERNS[kind]), F.lit(0)).alias("match"))
+        pairs = F.arrays_zip(
+            gaps.alias("gap"), F.regexp_extract_all(source, F.lit(PATTERNS[kind]), F.lit(0)).alias("match"),
+            patterns.get(kind, F.array().cast("array<array<string>>")).alias("patterns"),
+        )
         found.append(F.when(likely, F.filter(pairs, lambda p: p["match"].isNotNull())).alias(kind))
     return documents.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), *found)
 
 
 def placed(found: DataFrame) -> DataFrame:
-    """``row``, ``kind``, ``match``, ``start`` and ``end`` (in code points, end exclusive) of every match."""
+    """``row``, ``kind``, ``match``, ``patterns``, ``start`` and ``end`` (in code points, end exclusive) of every match."""
     kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("found")) for kind in PATTERNS])
     rows = found.select("row", F.inline(kinds)).select("row", "kind", F.posexplode("found").alias("i", "pair")).select("row", "kind", "i", "pair.*")
     so_far = F.sum(F.col("gap") + F.length("match")).over(Window.partitionBy("row", "kind").orderBy("i"))
     return rows.withColumn("end", so_far.cast("long")).select(
-        "row", "kind", F.translate("match", JOINT, " ").alias("match"), (F.col("end") - F.length("match")).alias("start"), "end"
+        "row", "kind", F.translate("match", JOINT, " ").alias("match"), "patterns", (F.col("end") - F.length("match")).alias("start"), "end"
     )
 
 
-def trusted_labels(labelled: DataFrame, known: DataFrame, rounds: int, least_score: float, least_values: int) -> DataFrame:
-    """Labels whose values are mostly identifiers.
+def identifier(value: str | Column) -> Column:
+    """A value without the signs that people put between its digits."""
+    return F.regexp_replace(value, r"[\x20()-]", "")
+
+
+def candidates(spans: DataFrame) -> DataFrame:
+    """Values that may be identifiers, without the punctuation around them: ``row``, ``start``, ``end``, ``value``, ``patterns``."""
+    label = F.when(F.col("kind") == "labelled", F.regexp_extract("match", LABEL, 0)).otherwise("")
+    own = F.array(F.concat(F.lower(F.regexp_extract("match", "^[A-Za-z_]+", 0)), F.lit("= _")))
+    values = (
+        spans.where("kind in ('labelled', 'word')").withColumn("label", label)
+        .withColumn("patterns", F.when(F.col("kind") == "labelled", own).otherwise(F.col("patterns")))
+        .withColumn("value", F.expr("substr(match, length(label) + 1)"))
+        .withColumn("lead", F.length(F.regexp_extract("value", LEAD, 0))).withColumn("tail", F.length(F.regexp_extract("value", TAIL, 0)))
+    )
+    return values.select(
+        "row", (F.col("start") + F.length("label") + F.col("lead")).alias("start"), (F.col("end") - F.col("tail")).alias("end"),
+        identifier(F.expr("substr(value, lead + 1, length(value) - lead - tail)")).alias("value"), "patterns",
+    ).where(F.length("value") >= LEAST_LENGTH)
 
-    ``labelled`` has the graph of labels and the values after them, ``known`` the seed values. A label's score is the share
-    of its distinct values that are known; trusted labels make all their values known for the next round.
+
+def pattern_sizes(documents: DataFrame, edges: DataFrame, least_values: int) -> DataFrame:
+    """How many different words stand in each pattern that has at least ``least_values`` candidates.
+
+    Plain words count too: a pattern such as "the _" holds many of them. The number is estimated by sketches, which merge,
+    so a frequent pattern costs no more to collect than a rare one.
     """
-    edges = labelled.select("label", "value").distinct().checkpoint()
+    wanted = edges.groupBy("pattern").agg(F.count("*").alias("values")).where(F.col("values") >= least_values).checkpoint()
+    words = documents.select(F.inline(words_in_context(F.coalesce(F.col("text"), F.lit("")))))
+    standing = words.select("word", F.explode("patterns").alias("pattern")).where("pattern is not null")
+    counted = standing.join(sent_if_small(wanted.select("pattern"), F.length("pattern") + 16), "pattern").groupBy("pattern").agg(
+        F.approx_count_distinct("word", 0.02).alias("words")
+    )
+    return wanted.join(counted, "pattern", "left").select("pattern", F.greatest("values", F.coalesce("words", F.lit(0))).alias("size")).checkpoint()
+
+
+def trusted_patterns(edges: DataFrame, sizes: DataFrame, known: DataFrame, least_score: float, least_values: int) -> DataFrame:
+    """Patterns that hold mostly identifiers.
+
+    ``edges`` is the graph of patterns and the values in them, ``known`` the seeds. A pattern's score is the share of known
+    values among all that stand in it. Trusted patterns make their values known, until no further pattern is trusted.
+    """
+    edges = edges.join(sizes, "pattern").checkpoint()
+    trusted, count = None, 0
     while True:
-        scored = (
-            edges.join(known.withColumn("known", F.lit(1)), "value", "left").groupBy("label")
-            .agg(F.count("*").alias("values"), F.count("known").alias("hits"))
-        )
-        trusted = scored.where((F.col("hits") >= least_values) & (F.col("hits") >= least_score * F.col("values"))).select("label").checkpoint()
-        rounds -= 1
-        if not rounds:
-            return trusted
-        known = known.union(edges.join(trusted, "label").select("value")).distinct().checkpoint()
+        hits = edges.join(known, "value", "left_semi").groupBy("pattern", "size").agg(F.count("*").alias("hits"))
+        found = hits.where((F.col("hits") >= least_values) & (F.col("hits") >= least_score * F.col("size"))).select("pattern").checkpoint()
+        more = found.count()
+        if more == count:
+            return found if trusted is None else trusted
+        trusted, count = found, more
+        known = known.union(edges.join(trusted, "pattern", "left_semi").select("value")).distinct().checkpoint()
+
 
+def merged(spans: DataFrame) -> DataFrame:
+    """``row``, ``start``, ``end`` with overlapping spans of a row made one."""
+    order = Window.partitionBy("row").orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = spans.withColumn("new", F.when(F.col("start") < reached, 0).otherwise(1)).withColumn("run", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("row", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
-def find_personal_data(documents: DataFrame, rounds: int = 3, least_score: float = 0.6, least_values: int = 3) -> DataFrame:
+
+def find_personal_data(documents: DataFrame, least_score: float = 0.6, least_values: int = 3) -> DataFrame:
     """Find e-mail and IP addresses, card and phone numbers, and other identifiers in ``documents(doc_id, text)``.
 
     Addresses and numbers follow fixed patterns and checks. They and long mixed strings of letters and digits are the
-    seeds of a search by context: a label before an equals sign or colon is trusted when most of the values after it are
-    known identifiers, and then reveals the others. This repeats ``rounds`` times.
+    seeds of a search by context. The words around them become patterns: the word before, the two words before, the word
+    after, and a label before an equals sign or colon. A pattern is trusted when at least ``least_values`` different known
+    identifiers stand in it and they are at least ``least_score`` of all that stands in it. It then reveals its other
+    values, which count as known in turn, until no new pattern is trusted. Revealed values have six characters or more and
+    a digit, unless they follow a label.
 
     Returns per row ``doc_id`` and ``spans``: kind, start and end in code points, by kind and place. Spans found by
-    context have the kind ``secret`` and never replace one of the others. A null text has no spans. Repeated rows are
-    returned each; other columns are ignored.
+    context have the kind ``secret``, don't overlap, and never replace one of the others. A null text has no spans.
+    Repeated rows are returned each; other columns are ignored.
     """
     found = matches(documents).checkpoint()
     spans = placed(found).withColumn("valid", valid()).checkpoint()
-    fixed = spans.where("valid and kind <> 'labelled'")
-    labelled = spans.where("kind = 'labelled'").select(
-        "row", "end", F.lower(F.regexp_extract("match", r"^[A-Za-z_]+", 0)).alias("label"), F.regexp_replace("match", LABEL, "").alias("value")
-    )
+    fixed = spans.where("valid and kind not in ('labelled', 'word')")
+    possible = candidates(spans).select("row", "start", "end", "value", F.explode("patterns").alias("pattern")).where("pattern is not null").checkpoint()
     value = F.col("value")
-    mixed = labelled.where((F.length(value) >= 16) & value.rlike("[0-9]") & value.rlike("[A-Za-z]") & value.rlike("^[A-Za-z0-9+/_-]+$"))
-    known = fixed.select(F.col("match").alias("value")).union(mixed.select("value")).distinct()
-    trusted = trusted_labels(labelled, known, rounds, least_score, least_values)
-    secrets = labelled.join(trusted, "label").select("row", F.lit("secret").alias("kind"), (F.col("end") - F.length("value")).alias("start"), "end")
+    mixed = possible.where((F.length(value) >= 16) & value.rlike("[0-9]") & value.rlike("[A-Za-z]") & value.rlike("^[A-Za-z0-9+/_]+$"))
+    known = fixed.select(identifier("match").alias("value")).union(mixed.select("value")).distinct().checkpoint()
+    edges = possible.select("pattern", "value").distinct().checkpoint()
+    trusted = trusted_patterns(edges, pattern_sizes(documents, edges, least_values), known, least_score, least_values)
+    secrets = possible.join(trusted, "pattern", "left_semi").select("row", "start", "end").distinct()
     taken = fixed.select("row", F.col("start").alias("from"), F.col("end").alias("to"))
-    new = secrets.join(taken, (secrets.row == taken.row) & (F.col("start") < F.col("to")) & (F.col("from") < F.col("end")), "left_anti")
-    place = F.create_map(*[F.lit(x) for pair in ({**ORDER, "secret": 5}).items() for x in pair])[F.col("kind")]
-    together = fixed.select("row", "kind", "start", "end").union(new).groupBy("row").agg(
+    new = merged(secrets.join(taken, (secrets.row == taken.row) & (F.col("start") < F.col("to")) & (F.col("from") < F.col("end")), "left_anti"))
+    place = F.create_map(*[F.lit(x) for pair in ORDER.items() for x in pair])[F.col("kind")]
+    together = fixed.select("row", "kind", "start", "end").union(new.select("row", F.lit("secret"), "start", "end")).groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct(place.alias("place"), "start", "end", "kind"))).alias("spans")
     )
     kind = "array<struct<kind: string, start: long, end: long>>"

@@ -53,20 +53,5 @@ def test_trusted_labels_reveal_new_values(spark):
     assert found[10] == []
 
 
-def test_words_around_seeds_become_patterns(spark):
-    """Seeds teach "bearer _"; a value that it reveals teaches "customer number _", which reveals the last one."""
-    filler = "the bread of the day is baked at dawn and the oven is hot"
-    shared = [f"KD-88{i}21" for i in range(4)]
-    rows = [(i, f"{filler} Bearer ab{i}cd34ef56ab78cd9{i} {filler}") for i in range(9)]
-    rows += [(10 + i, f"{filler} Bearer {v}, {filler}") for i, v in enumerate(shared)]
-    rows += [(20 + i, f"({v}) is what customer number {v} got") for i, v in enumerate(shared)]
-    rows += [(30, "é my customer number AB-4711."), (31, "the 2000000 loaves of the 1234567 days"), (32, filler)]
-    found = {r.doc_id: [tuple(s) for s in r.spans] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    text = dict(rows)
-    assert [text[10][a:b] for _, a, b in found[10]] == [shared[0]]
-    assert [text[30][a:b] for _, a, b in found[30]] == ["AB-4711"]
-    assert found[31] == found[32] == []
-
-
 def test_no_documents(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -73,31 +73,32 @@ def placed(found: DataFrame) -> DataFrame:
     )
 
 
-def trusted_labels(labelled: DataFrame, known: DataFrame, rounds: int, least_score: float, least_values: int) -> DataFrame:
+def trusted_labels(labelled: DataFrame, known: DataFrame, least_score: float, least_values: int) -> DataFrame:
     """Labels whose values are mostly identifiers.
 
     ``labelled`` has the graph of labels and the values after them, ``known`` the seed values. A label's score is the share
-    of its distinct values that are known; trusted labels make all their values known for the next round.
+    of its distinct values that are known; trusted labels make all their values known, until no further label is trusted.
     """
     edges = labelled.select("label", "value").distinct().checkpoint()
+    count = 0
     while True:
         scored = (
             edges.join(known.withColumn("known", F.lit(1)), "value", "left").groupBy("label")
             .agg(F.count("*").alias("values"), F.count("known").alias("hits"))
         )
         trusted = scored.where((F.col("hits") >= least_values) & (F.col("hits") >= least_score * F.col("values"))).select("label").checkpoint()
-        rounds -= 1
-        if not rounds:
+        before, count = count, trusted.count()
+        if count == before:
             return trusted
         known = known.union(edges.join(trusted, "label").select("value")).distinct().checkpoint()
 
 
-def find_personal_data(documents: DataFrame, rounds: int = 3, least_score: float = 0.6, least_values: int = 3) -> DataFrame:
+def find_personal_data(documents: DataFrame, least_score: float = 0.6, least_values: int = 3) -> DataFrame:
     """Find e-mail and IP addresses, card and phone numbers, and other identifiers in ``documents(doc_id, text)``.
 
     Addresses and numbers follow fixed patterns and checks. They and long mixed strings of letters and digits are the
     seeds of a search by context: a label before an equals sign or colon is trusted when most of the values after it are
-    known identifiers, and then reveals the others. This repeats ``rounds`` times.
+    known identifiers, and then reveals the others. This repeats until no new label is trusted.
 
     Returns per row ``doc_id`` and ``spans``: kind, start and end in code points, by kind and place. Spans found by
     context have the kind ``secret`` and never replace one of the others. A null text has no spans. Repeated rows are
@@ -112,7 +113,7 @@ def find_personal_data(documents: DataFrame, rounds: int = 3, least_score: float
     value = F.col("value")
     mixed = labelled.where((F.length(value) >= 16) & value.rlike("[0-9]") & value.rlike("[A-Za-z]") & value.rlike("^[A-Za-z0-9+/_-]+$"))
     known = fixed.select(F.col("match").alias("value")).union(mixed.select("value")).distinct()
-    trusted = trusted_labels(labelled, known, rounds, least_score, least_values)
+    trusted = trusted_labels(labelled, known, least_score, least_values)
     secrets = labelled.join(trusted, "label").select("row", F.lit("secret").alias("kind"), (F.col("end") - F.length("value")).alias("start"), "end")
     taken = fixed.select("row", F.col("start").alias("from"), F.col("end").alias("to"))
     new = secrets.join(taken, (secrets.row == taken.row) & (F.col("start") < F.col("to")) & (F.col("from") < F.col("end")), "left_anti")

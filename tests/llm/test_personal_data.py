@@ -53,5 +53,16 @@ def test_trusted_labels_reveal_new_values(spark):
     assert found[10] == []
 
 
+def test_labels_are_found_along_a_chain_of_any_length(spark):
+    """Each label shares half its values with the one before it; only the first holds seeds. All values are made up."""
+    names = ["token", "secret", "session", "login", "account", "member", "badge"]
+    values = [[f"{name}x{i}" for i in range(3)] for name in "abcdefgh"]
+    rows = [(i, f"token=ab{i}cd34ef56ab78cd90") for i in range(5)]
+    rows += [(10 * n + i, f"{name}={v}") for n, name in enumerate(names, 1) for i, v in enumerate(values[n - 1] + values[n])]
+    rows = [(d, t.replace("x", "shared")) for d, t in rows]
+    found = {r.doc_id: len(r.spans) for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), least_score=0.4).collect()}
+    assert found == {d: 1 for d, _ in rows}
+
+
 def test_no_documents(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []

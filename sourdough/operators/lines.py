@@ -17,6 +17,19 @@ from .temporal import in_force
 
 # Order ids shipped to every task at most: some 30 MB.
 FEW_ORDERS = 1_000_000
+# Lines that one task holds, about: under 1 GB with the copies that joining, sorting and grouping make of them.
+LINES_PER_TASK = 500_000
+
+
+def _by_document(details: DataFrame, key: str) -> DataFrame:
+    """Lines hash-partitioned by document, in partitions that fit a task's memory however many lines there are.
+
+    Spark sizes partitions by their compressed bytes. Lines compress so well that such a partition would hold millions.
+    """
+    partitions = details.count() // LINES_PER_TASK
+    if partitions <= details.sparkSession.sparkContext.defaultParallelism:
+        return details.repartition(key)
+    return details.repartition(partitions, key)
 
 
 def distinct_order_lines(details: DataFrame) -> DataFrame:
@@ -26,7 +39,7 @@ def distinct_order_lines(details: DataFrame) -> DataFrame:
     the order header and any later per-order aggregation, so the lines are
     shuffled once for all three.
     """
-    return details.repartition("order_id").dropDuplicates(["order_id", "product_id"])
+    return _by_document(details, "order_id").dropDuplicates(["order_id", "product_id"])
 
 
 def lines_among(details: DataFrame, orders: DataFrame) -> DataFrame:
@@ -41,7 +54,7 @@ def lines_among(details: DataFrame, orders: DataFrame) -> DataFrame:
 
 def distinct_purchase_lines(details: DataFrame) -> DataFrame:
     """Purchase lines counted once, hash-partitioned by purchase id."""
-    return details.repartition("purchase_id").dropDuplicates(["purchase_id", "material_id"])
+    return _by_document(details, "purchase_id").dropDuplicates(["purchase_id", "material_id"])
 
 
 def order_lines(tables: Mapping[str, DataFrame], header_cols: tuple[str, ...] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from sourdough.llm import token_alignment
 from sourdough.llm.packing import byte_symbols
 from sourdough.llm.token_alignment import align
 
@@ -75,3 +76,19 @@ def test_empty_table_and_repeated_ids(spark, paths):
     assert align(spark.createDataFrame([], schema), *paths).collect() == []
     rows = align(spark.createDataFrame([(3, "a b"), (3, "a b"), (None, "a")], schema), *paths).collect()
     assert sorted(r.n_a for r in rows) == [1, 2, 2]
+
+
+def test_few_texts_are_aligned_at_a_time(spark, paths, monkeypatch):
+    align_slice, most = token_alignment.align_slice, 2 << 20
+
+    def checked(load, batch):
+        size = sum(len(text) for text in batch.column("text").to_pylist())
+        if size > most:
+            raise ValueError(f"{size} bytes at a time")
+        return align_slice(load, batch)
+
+    monkeypatch.setattr(token_alignment, "align_slice", checked)
+    text = "bread and butter " * 20_000
+    rows = align(spark.createDataFrame([(i, text) for i in range(12)], "doc_id long, text string").coalesce(1), *paths).collect()
+    assert len({(r.n_a, r.n_b, r.n_links) for r in rows}) == 1
+    assert len(rows) == 12

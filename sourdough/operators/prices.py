@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import truncate_second
+from .folds import fold_groups
 
 APPENDED = "appended"
 UNCHANGED = "unchanged"
@@ -42,7 +43,7 @@ def price_outcomes(stored: DataFrame, changes: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("change_seq"),
         F.lit(0).cast("bigint").alias("change_id"),
     )
-    return rows.unionByName(made).groupBy("product_id").applyInPandas(_walk, _SCHEMA)
+    return fold_groups(rows.unionByName(made), "product_id", _walk, _SCHEMA)
 
 
 def _walk(product: pd.DataFrame) -> pd.DataFrame:

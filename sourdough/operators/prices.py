@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from .folds import fold_groups
 APPENDED = "appended"
 UNCHANGED = "unchanged"
 TIME_TAKEN = "price_time_taken"
+_ORDER = ("effective_timestamp", "submitted", "made_at", "change_seq", "change_id")
 _SCHEMA = "change_id bigint, product_id bigint, price bigint, effective_timestamp timestamp_ntz, outcome string"
 
 
@@ -43,17 +43,12 @@ def price_outcomes(stored: DataFrame, changes: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("change_seq"),
         F.lit(0).cast("bigint").alias("change_id"),
     )
-    return fold_groups(rows.unionByName(made), "product_id", _walk, _SCHEMA)
+    return fold_groups(rows.unionByName(made), "product_id", _ORDER, _outcomes, _SCHEMA)
 
 
-def _walk(product: pd.DataFrame) -> pd.DataFrame:
-    product = product.sort_values(["effective_timestamp", "submitted", "made_at", "change_seq", "change_id"])
-    return pd.DataFrame(_outcomes(product), columns=["change_id", "product_id", "price", "effective_timestamp", "outcome"])
-
-
-def _outcomes(ordered: pd.DataFrame) -> Iterator[tuple]:
+def _outcomes(ordered: Iterable[tuple]) -> Iterator[tuple]:
     in_force = since = None
-    for row in ordered.itertuples():
+    for row in ordered:
         if not row.submitted:
             in_force, since = row.price, row.effective_timestamp
             continue

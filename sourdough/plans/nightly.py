@@ -57,11 +57,19 @@ NEED_ALL_DOCUMENTS = ("purchase_delete", "product_delete", "vendor_delete")
 
 @dataclass
 class Outcome:
-    """All tables after a batch, the documents it touched, and the rejected changes with their rules."""
+    """All tables after a batch, the documents it touched, its rejected changes with their rules, and its accepted ones."""
 
     tables: ShopTables
     edits: list[Edits]
     rejects: DataFrame
+    accepted: DataFrame
+
+
+def by_kind(changes: DataFrame) -> DataFrame:
+    """The distinct changes, written by kind, so that the many reads of one kind read its files only."""
+    folder = fresh_folder(changes.sparkSession, "changes")
+    distinct_changes(changes).write.partitionBy("kind").parquet(folder)
+    return changes.sparkSession.read.schema(changes.schema).parquet(folder).select(*changes.columns)
 
 
 def apply_changes(tables: ShopTables, batch: DataFrame) -> Outcome:
@@ -71,6 +79,7 @@ def apply_changes(tables: ShopTables, batch: DataFrame) -> Outcome:
     plans with checkpoints grows with the batch. All other documents are joined in lazily at the end.
     """
     work_folder(tables.spark)
+    batch = by_kind(batch)
     tables = tables.with_tables(**{name: tables[name] for name in STORED}).with_highest(NUMBERED)
     present = {r.kind for r in batch.select("kind").distinct().collect()}
     rejects = fresh_folder(tables.spark, "rejects")
@@ -100,7 +109,7 @@ def apply_changes(tables: ShopTables, batch: DataFrame) -> Outcome:
         )
     edits = [Edits(d, *(touched[name] for name in d.tables), ids) for d, ids in named.items()]
     rejected = tables.spark.read.schema(maintenance.REJECTS_SCHEMA).parquet(rejects).distinct()
-    return Outcome(whole(touched), edits, rejected)
+    return Outcome(whole(touched), edits, rejected, batch.join(rejected, "change_id", "left_anti"))
 
 
 @dataclass
@@ -193,9 +202,8 @@ def nightly_update(spark: SparkSession, source, as_of: datetime = params.AS_OF)
     """
     before = tables_from(spark, source)
     today = as_of.date()
-    batch = distinct_changes(before["change_feed"])
-    done = apply_changes(before, batch)
-    start = stale_from(before, done.tables, batch.join(done.rejects, "change_id", "left_anti"), today)
+    done = apply_changes(before, before["change_feed"])
+    start = stale_from(before, done.tables, done.accepted, today)
     folder = fresh_folder(spark, "nightly")
     done.rejects.write.parquet(f"{folder}/rejects")
     run = write_version(Version(before), done.tables, done.edits, folder, Recost(start, today, as_of))

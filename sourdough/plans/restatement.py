@@ -39,7 +39,7 @@ def restate_daily_totals(spark: SparkSession, source, as_of: datetime = params.A
     Only the orders that the changes name or add are costed again. The new totals of all days are written to a fresh folder.
     """
     before = tables_from(spark, source)
-    orders = apply_changes(before, distinct_changes(before["change_feed"])).edits[0]
+    orders = apply_changes(before, before["change_feed"]).edits[0]
 
     def totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
         return completed_order_totals(before.with_tables(shop_orders=headers, order_details=lines), as_of)

@@ -34,15 +34,16 @@ state and needs no older purchase or order.
 from __future__ import annotations
 
 import bisect
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date, timedelta
 from decimal import Context, Decimal
 from itertools import islice, takewhile
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .folds import fold_groups
+
 # Scales of the exact integer arithmetic.
 QTY_SCALE = 10**4  # purchase quantities (2 dp) times recipe quantities (2 dp)
 VALUE_SCALE = 10**9  # used quantity (4 dp) times unit cost (5 dp)
@@ -50,10 +51,7 @@ COST_SCALE = 10**5
 COST_LIMIT = 10**10  # decimal(10,5) holds |cost| < 100000
 EXACT = Context(prec=38)
 
-FOLD_INPUT = (
-    "material_id bigint, kind string, day date, quantity decimal(38,4), "
-    "amount decimal(38,9), unit_cost decimal(10,5), lines bigint"
-)
+FOLD_COLUMNS = ("material_id", "kind", "day", "quantity", "amount", "unit_cost", "lines")
 FOLD_OUTPUT = (
     "material_id bigint, kind string, cost_date date, last_date date, "
     "stocked_quantity decimal(18,2), stocked_cost decimal(18,2), cost_per_unit decimal(10,5), "
@@ -176,15 +174,11 @@ def month_starts(first: date, last: date) -> list[date]:
 
 
 def ledger_fold(start: date, today: date):
-    """The ``applyInPandas`` function folding one material's daily totals."""
+    """The function folding one material's daily totals, which come in order of their days."""
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        material = int(pdf["material_id"].iloc[0])
-        pdf = pdf.sort_values("day", kind="stable")
+    def run(totals: Iterable[tuple]) -> Iterator[tuple]:
         purchases, usage, stored, first_day, opening = [], [], [], start, (0, 0, 0)
-        for kind, day, qty, amount, cost, lines in zip(
-            pdf["kind"], pdf["day"], pdf["quantity"], pdf["amount"], pdf["unit_cost"], pdf["lines"]
-        ):
+        for material, kind, day, qty, amount, cost, lines in totals:
             if kind == PURCHASE:
                 purchases.append((day, _scaled(qty, QTY_SCALE), _scaled(amount, VALUE_SCALE), int(lines)))
             elif kind == USAGE:
@@ -197,28 +191,11 @@ def ledger_fold(start: date, today: date):
                 usage.insert(0, (day - timedelta(days=1), _scaled(qty, QTY_SCALE)))
             else:
                 stored.append((day, _scaled(qty, 100), _scaled(amount, 100), _scaled(cost, COST_SCALE)))
-        out = [
-            (
-                (material, kind, first, last, None, None, None, Decimal(q).scaleb(-4, EXACT), Decimal(v).scaleb(-9, EXACT))
-                if kind in STATES
-                else (material, kind, first, last, Decimal(q).scaleb(-2), Decimal(v).scaleb(-2), Decimal(c).scaleb(-5), None, None)
-            )
-            for kind, first, last, q, v, c in fold_material(purchases, usage, stored, first_day, today, opening)
-        ]
-        return pd.DataFrame(
-            out,
-            columns=[
-                "material_id",
-                "kind",
-                "cost_date",
-                "last_date",
-                "stocked_quantity",
-                "stocked_cost",
-                "cost_per_unit",
-                "exact_quantity",
-                "exact_value",
-            ],
-        )
+        for kind, first, last, q, v, c in fold_material(purchases, usage, stored, first_day, today, opening):
+            if kind in STATES:
+                yield material, kind, first, last, None, None, None, Decimal(q).scaleb(-4, EXACT), Decimal(v).scaleb(-9, EXACT)
+            else:
+                yield material, kind, first, last, Decimal(q).scaleb(-2), Decimal(v).scaleb(-2), Decimal(c).scaleb(-5), None, None
 
     return run
 
@@ -282,4 +259,4 @@ def run_fold(inputs: DataFrame, start: date, today: date) -> DataFrame:
 
     A row of kind ``START`` gives its material a first day of its own.
     """
-    return inputs.groupBy("material_id").applyInPandas(ledger_fold(start, today), FOLD_OUTPUT)
+    return fold_groups(inputs.select(*FOLD_COLUMNS), "material_id", ("day",), ledger_fold(start, today), FOLD_OUTPUT)

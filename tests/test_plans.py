@@ -8,8 +8,10 @@ from datetime import date, datetime
 
 import pytest
 
+from sourdough.operators.ledger import fold_inputs, run_fold
 from sourdough.operators.temporal import in_force
 from sourdough.plans import costing, lookups, reports
+from sourdough.sources.tables import ShopTables
 
 from .conftest import data_root
 
@@ -61,6 +63,14 @@ def test_replay_job_count_does_not_grow_with_days(spark, location):
     assert counts[0] == counts[1]
 
 
+def test_a_task_streams_through_its_materials(spark, location):
+    tables, day = ShopTables(spark, location), date(2025, 12, 20)
+    inputs = fold_inputs(costing.purchases_daily(tables, day), costing.usage_daily(tables, day), None)
+    plan = plan_text(run_fold(inputs, day, day))
+    assert "MapInPandas" in plan
+    assert "FlatMapGroupsInPandas" not in plan  # a pandas frame for every material
+
+
 def test_order_lines_meet_one_month_of_recipe_versions(spark, location):
     plan = plan_text(lookups.explode_recipe_at_order(spark, location))
     keys = [text for text in plan.splitlines() if text.startswith(("Left keys", "Right keys"))]

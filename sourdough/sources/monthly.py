@@ -104,7 +104,8 @@ class MonthlyStore:
                 for name, new in zip(documents.tables, (headers, lines), strict=True)
             )
         dated = headers.withColumn("month", month_of(documents.day))
-        placed = lines.join(dated.select(key, "month").distinct(), key, "left").withColumn("month", F.coalesce("month", F.lit(NO_MONTH)))
+        months = dated.select(key, "month").repartition(key).distinct()  # by id only, so that the join needs no second shuffle
+        placed = lines.join(months, key, "left").withColumn("month", F.coalesce("month", F.lit(NO_MONTH)))
         pieces = {k: paths for k, paths in self.pieces.items() if not (k[0] in documents.tables and k[1] in changed)}
         for name, rows in zip(documents.tables, (dated, placed), strict=True):
             path = f"{self.folder}/{name}/{uuid.uuid4().hex}"
